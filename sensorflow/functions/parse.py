@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.text import trimmed_split
 
-TS_PATTERN = r"^[+-]?[0-9]{1,19}$"
-TEMP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TS_PATTERN = r"^[+-]?[0-9]{1,19}\z"
+TEMP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_line(value: Column | str) -> Column:
@@ -31,9 +31,9 @@ def parse_line(value: Column | str) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     fields = trimmed_split(v, ",")
-    id_field = F.element_at(fields, 1)
-    ts_field = F.element_at(fields, 2)
-    temp_field = F.trim(F.element_at(fields, 3))
+    id_field = F.try_element_at(fields, F.lit(1))
+    ts_field = F.try_element_at(fields, F.lit(2))
+    temp_field = F.trim(F.try_element_at(fields, F.lit(3)))
     ts = F.when(ts_field.rlike(TS_PATTERN), ts_field.try_cast("bigint"))
     temp = F.when(temp_field.rlike(TEMP_PATTERN), temp_field.try_cast("double"))
     finite = temp.isNotNull() & ~F.isnan(temp) & (F.abs(temp) != F.lit(float("inf")))
