@@ -92,34 +92,23 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Needed by operators that run pandas code in tasks.  The package is zipped
-    once per application and added with ``addPyFile``, which copies it to
-    every executor.
+    """Make this package's code travel with the Python functions it sends to
+    workers.
+
+    Operators that run pandas code in tasks (and stateful stream processors,
+    whose classes are also loaded by a driver-side runner) reference
+    functions and classes of this package.  Registering its modules for
+    pickling by value sends that code along, so workers need no installed
+    copy of the package.
     """
-    import importlib.util
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    if importlib.util.find_spec("sensorflow") is not None and os.environ.get("PYTHONPATH", "").find(
-            os.path.dirname(root)) >= 0:
-        _SHIPPED.add(app)
-        return
-    target = os.path.join(tempfile.mkdtemp(prefix="sensorflow-pkg-"), "sensorflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
-    _SHIPPED.add(app)
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name, module in list(sys.modules.items()):
+        if (name == "sensorflow" or name.startswith("sensorflow.")) and module is not None:
+            try:
+                cloudpickle.register_pickle_by_value(module)
+            except ValueError:
+                pass
