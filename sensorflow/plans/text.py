@@ -63,3 +63,6 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0
                           error: float = 0.0005) -> DataFrame:
     """Words making up at least 0.5% of tokens, with approximate counts."""
     return words.frequent_words(text_lines(spark, data_dir), "value", support, error)
+
+
+TEXT_LINE_STREAM_SQL = "SELECT line_id, value FROM text_lines"

@@ -203,3 +203,6 @@ def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor: str = "sen
     """The messages that the topic-to-topic job publishes (batch form)."""
     good, _ = parse_records(_records(spark, data_dir))
     return csv_messages_for_sensor(good, sensor)
+
+
+TOPIC_VALUE_STREAM_SQL = "SELECT DISTINCT msg_partition, msg_offset, value FROM sensor_messages"
