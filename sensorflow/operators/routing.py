@@ -93,8 +93,7 @@ def random_shuffle(df: DataFrame, seed: int, order_col: str = "seq",
     other rows.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(F.lit(seed), F.col(order_col)), F.lit(n))
-    return df.repartition(n, slot)
+    return df.repartition(n, F.xxhash64(F.lit(seed), F.col(order_col)))
 
 
 def map_with_task_index(df: DataFrame, keep: list[str], setup: Callable[[int], object] | None = None,
