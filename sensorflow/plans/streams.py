@@ -46,9 +46,10 @@ def topic_value_stream(spark: SparkSession, data_dir: str, out: StreamOutput | N
     return run_to_files(recs, _out(spark, out, "topic_value_stream"))
 
 
-def checkpointed_reading_ingest(spark: SparkSession, data_dir: str, out: StreamOutput | None = None) -> DataFrame:
+def checkpointed_reading_ingest(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """``reading_log`` streamed into a table with checkpoints; every row once."""
-    return run_to_files(readings_stream(spark, data_dir), _out(spark, out, "reading_ingest"))
+    return run_to_files(readings_stream(spark, data_dir, max_files_per_trigger), _out(spark, out, "reading_ingest"))
 
 
 def sql_one_sensor_view(spark: SparkSession, data_dir: str, sensor: str = "sensor_2", view: str = "reading_stream",
@@ -62,11 +63,12 @@ def sql_one_sensor_view(spark: SparkSession, data_dir: str, sensor: str = "senso
 
 # -- stateful streams ------------------------------------------------------------
 
-def stream_word_count(spark: SparkSession, data_dir: str, out: StreamOutput | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Every token occurrence with its word's running count, emitted per
     occurrence by a stateful processor keyed by word."""
     ship_package(spark)
-    toks = words.tokens(line_table_stream(spark, data_dir), "value", keep=("line_id",))
+    toks = words.tokens(line_table_stream(spark, data_dir, max_files_per_trigger), "value", keep=("line_id",))
     counted = toks.groupBy("word").transformWithStateInPandas(
         RunningCount(["word"], ["line_id", "pos"], ["line_id", "pos"]),
         "line_id long, pos int, word string, running_count long", "append", "None")
@@ -75,11 +77,12 @@ def stream_word_count(spark: SparkSession, data_dir: str, out: StreamOutput | No
 
 
 def temp_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
-                    out: StreamOutput | None = None) -> DataFrame:
+                    out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Jump alerts over readings read as a stream; the previous temp per
     sensor lives in the state store."""
     ship_package(spark)
-    valid = readings_stream(spark, data_dir).where(is_valid_reading()).select("seq", "sensor_id", "temp")
+    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
+        "seq", "sensor_id", "temp")
     alerts = valid.groupBy("sensor_id").transformWithStateInPandas(
         JumpAlert(["sensor_id"], ["seq"], ["seq", "temp"], "temp", threshold),
         "seq long, temp double, sensor_id string, last_temp double", "append", "None")
@@ -88,18 +91,19 @@ def temp_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
 
 
 def shard_running_count(spark: SparkSession, data_dir: str, shards: int = 4,
-                        out: StreamOutput | None = None) -> DataFrame:
+                        out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count per shard ``seq mod shards``, kept in the state store so
     a restarted job continues each shard's count."""
     ship_package(spark)
-    rows = readings_stream(spark, data_dir).select(
+    rows = readings_stream(spark, data_dir, max_files_per_trigger).select(
         "seq", F.pmod(F.col("seq"), F.lit(shards)).cast("int").alias("shard"))
     counted = rows.groupBy("shard").transformWithStateInPandas(
         RunningCount(["shard"], ["seq"], ["seq"]), "seq long, shard int, running_count long", "append", "None")
     return run_to_files(counted, _out(spark, out, "shard_running_count")).select("seq", "shard", "running_count")
 
 
-def word_count_table_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None) -> DataFrame:
+def word_count_table_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """A word-count table kept up to date as lines stream in.
 
     The streaming aggregate emits the changed words of each micro-batch
@@ -107,7 +111,7 @@ def word_count_table_stream(spark: SparkSession, data_dir: str, out: StreamOutpu
     batch is replayed, and the table is the newest count per word.
     """
     o = _out(spark, out, "word_count_table")
-    counts = (words.tokens(line_table_stream(spark, data_dir), "value")
+    counts = (words.tokens(line_table_stream(spark, data_dir, max_files_per_trigger), "value")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -157,10 +161,11 @@ INGESTED_SCHEMA = "msg_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, senso
 REJECT_SCHEMA = "msg_partition INT, msg_offset BIGINT, value STRING"
 
 
-def ingest_topic_readings(spark: SparkSession, data_dir: str, out: StreamOutput | None = None) -> DataFrame:
+def ingest_topic_readings(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The readings table after ingesting the whole topic as a stream."""
     o = _out(spark, out, "ingest_topic")
-    readings_dir, _ = ingest_topic(landed_stream(spark, data_dir), o)
+    readings_dir, _ = ingest_topic(landed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger), o)
     return _landed(spark, readings_dir, INGESTED_SCHEMA).select(
         "msg_partition", "msg_offset", "msg_ts", "sensor_id", "ts", "temp")
 
