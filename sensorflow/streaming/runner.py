@@ -77,5 +77,34 @@ def run_to_files(df: DataFrame, out: StreamOutput, fmt: str = "parquet", timeout
     return df.sparkSession.read.format(fmt).load(out.path)
 
 
+def run_until_timers_fire(df: DataFrame, out: StreamOutput, wait_s: float, fmt: str = "parquet",
+                          timeout_s: float = 180.0) -> DataFrame:
+    """Run a stream with wall-clock timers: a micro-batch every second until
+    the input is drained and ``wait_s`` more seconds have passed (so timers
+    set by the last rows fire), then stop between micro-batches and return
+    the committed output."""
+    import time
+
+    query = start_file_sink(df, out, fmt, available_now=False)
+    try:
+        start = time.monotonic()
+        drained_at = None
+        while query.isActive and time.monotonic() - start < timeout_s:
+            time.sleep(0.5)
+            last = query.lastProgress
+            if drained_at is None and last is not None and last["numInputRows"] == 0 \
+                    and any(p["numInputRows"] > 0 for p in query.recentProgress):
+                drained_at = time.monotonic()
+            if drained_at is not None and time.monotonic() - drained_at > wait_s \
+                    and not query.status["isTriggerActive"]:
+                break
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
+    return df.sparkSession.read.format(fmt).load(out.path)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
