@@ -26,10 +26,34 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(1, min(MAX_BUCKETS, parts * BUCKETS_PER_PARTITION))
 
 
+# Bounds already computed in this process, by input plan, order expression and
+# bucket count.  Bounds only balance the work; any monotone cut gives the same
+# results, so bounds from an earlier read of the same input are safe to reuse.
+_BOUNDS: dict[tuple, list[float]] = {}
+
+
+def _plan_key(df: DataFrame, order: Column, buckets: int) -> tuple | None:
+    try:
+        plan = df._jdf.queryExecution().analyzed().semanticHash()
+    except Exception:
+        return None
+    return (df.sparkSession.sparkContext.applicationId, plan, str(order), buckets)
+
+
 def quantile_bounds(df: DataFrame, order: Column, buckets: int) -> list[float]:
     """Sorted distinct cut points splitting ``order`` into ``buckets`` ranges."""
     if buckets <= 1:
         return []
+    key = _plan_key(df, order, buckets)
+    if key is not None and key in _BOUNDS:
+        return _BOUNDS[key]
+    bounds = _sketch_bounds(df, order, buckets)
+    if key is not None:
+        _BOUNDS[key] = bounds
+    return bounds
+
+
+def _sketch_bounds(df: DataFrame, order: Column, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     values = df.select(order.cast("double").alias("_x")).where(F.col("_x").isNotNull())
     rel_error = min(0.01, 0.25 / buckets)
@@ -37,34 +61,39 @@ def quantile_bounds(df: DataFrame, order: Column, buckets: int) -> list[float]:
     return sorted(set(b for b in bounds if b is not None and math.isfinite(b)))
 
 
+# Up to this many bounds a bucket is found by a balanced tree of comparisons,
+# which compiles into the stage's generated code; beyond it, by the binary
+# search of Spark ML's Bucketizer, so the plan stays small for any count.
+TREE_LIMIT = 255
+
+
 def bucket_of(order: Column, bounds: list[float]) -> Column:
     """Index of the range holding ``order``: the number of bounds <= it.
 
     Monotone in ``order``, so buckets keep the ordering's sequence.  A double
-    cast that merges neighbouring values only puts them in one bucket.
+    cast that merges neighbouring values only puts them in one bucket.  Nulls
+    land in bucket 0.  Meant for at most ``TREE_LIMIT`` bounds.
     """
-    m = len(bounds)
-    if m == 0:
-        return F.lit(0)
     x = order.cast("double")
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    steps = max(1, math.ceil(math.log2(m + 1)))
-    init = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
 
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        go_right = F.element_at(arr, mid + 1) <= x
-        return F.when(acc["lo"] >= acc["hi"], acc).otherwise(
-            F.when(go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
-            .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
+    def tree(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(x < F.lit(float(bounds[mid])), tree(lo, mid)).otherwise(tree(mid + 1, hi))
 
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-    # A null order lands in bucket 0; the non-null result lets the optimizer
-    # skip inferred null checks that would evaluate the search twice.
-    return F.coalesce(found, F.lit(0))
+    return F.coalesce(tree(0, len(bounds)), F.lit(0))
 
 
-def order_bucket(df: DataFrame, order: Column, buckets: int | None = None) -> Column:
-    """Bucket column for ``order`` over ``df`` (runs one sketch pass)."""
+def with_order_bucket(df: DataFrame, order: Column, name: str, buckets: int | None = None) -> DataFrame:
+    """Add bucket column ``name`` for ``order`` (runs one sketch pass)."""
     n = default_bucket_count(df) if buckets is None else buckets
-    return bucket_of(order, quantile_bounds(df, order, n))
+    bounds = quantile_bounds(df, order, n)
+    if len(bounds) <= TREE_LIMIT:
+        return df.withColumn(name, bucket_of(order, bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    inf = float("inf")
+    staged = df.withColumn("_bx", F.coalesce(order.cast("double"), F.lit(-inf)))
+    cut = Bucketizer(splits=[-inf] + bounds + [inf], inputCol="_bx", outputCol=name, handleInvalid="keep")
+    return cut.transform(staged).withColumn(name, F.col(name).cast("int")).drop("_bx")

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.buckets import order_bucket
+from sensorflow.operators.buckets import with_order_bucket
 
 KINDS = ("sum", "min", "max", "prev")
 
@@ -68,7 +68,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     """
     lead = bucket_order if bucket_order is not None else F.col(order[0])
     bcol = "_bkt"
-    base = df.withColumn(bcol, order_bucket(df, lead, buckets))
+    base = with_order_bucket(df, lead, bcol, buckets)
     part = keys + [bcol]
     w_local = Window.partitionBy(*part).orderBy(*_as_cols(order))
     w_all = w_local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
