@@ -543,7 +543,6 @@ def register_split_function(spark: SparkSession, name: str = "split_parts", sep:
 
 def _trimmed_split_sql(arg: str, sep: str) -> str:
     """SQL text of :func:`sensorflow.functions.text.trimmed_split`."""
-    a = f"split({arg}, '{sep}', -1)"
-    return (f"if(size({a}) = 1, {a}, slice({a}, 1, "
-            f"array_max(transform({a}, (w, i) -> if(w = '', 0, i + 1)))))")
-
+    stripped = f"regexp_replace({arg}, '[{sep}]+\\\\z', '')"
+    return (f"CASE WHEN {arg} = '' THEN array('') WHEN {stripped} = '' THEN CAST(array() AS array<string>) "
+            f"ELSE split({stripped}, '[{sep}]', -1) END")

@@ -61,3 +61,15 @@ def test_utf16_length_counts_surrogate_pairs(spark):
 def test_java_double_text(spark):
     got = one_col(spark, [22.8, 30.0, -999.0, 150.75, 1e7, 0.001, 0.0001], java_double_text, "double")
     assert got == ["22.8", "30.0", "-999.0", "150.75", "1.0E7", "0.001", "1.0E-4"]
+
+
+def test_split_table_function_in_lateral_sql(spark):
+    from sensorflow.plans.readings import register_split_function
+
+    name = register_split_function(spark, "split_parts_t", "_")
+    df = spark.createDataFrame([(1, "a\U0001F600_b_"), (2, ""), (3, "___"), (4, "_a"), (5, "x")], "k int, s string")
+    df.createOrReplaceTempView("split_case")
+    got = sorted(tuple(r) for r in spark.sql(
+        f"SELECT c.k, t.pos, t.word, t.length FROM split_case c, LATERAL {name}(c.s) t").collect())
+    assert got == [(1, 0, "a\U0001F600", 3), (1, 1, "b", 1), (2, 0, "", 0), (4, 0, "", 0), (4, 1, "a", 1),
+                   (5, 0, "x", 1)]
