@@ -70,52 +70,50 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
        and falls;
     2. a running count of falls numbers the runs, and each fall gives the
        time that closes the run before it;
-    3. the rises of a run, sorted, chain their deadlines in one pass per
-       partition (``mapInPandas`` over ``(key, run)``-clustered rows).
+    3. the rises of a run, sorted and followed by the fall that closes it,
+       chain their deadlines in one pass per partition (``mapInPandas`` over
+       ``(key, run)``-clustered rows).
     """
     d = running(df, keys, order, [Running("_prev", "prev", F.col(value))], buckets=buckets,
                 bucket_order=F.col(ts))
     delta = F.col(value) - F.col("_prev")
     d = d.withColumn("_fall", F.coalesce(delta < 0, F.lit(False))).withColumn(
         "_rise", F.coalesce(delta > 0, F.lit(False)))
-    d = d.where(F.col("_fall") | F.col("_rise")).select(*keys, *order, ts, "_fall", "_rise")
-    if ts not in order:
-        pass
+    d = d.where(F.col("_fall") | F.col("_rise")).select(*keys, *dict.fromkeys(order + [ts]), "_fall", "_rise")
     runs = running(d, keys, order, [Running("_run", "sum", F.col("_fall").cast("bigint"))], buckets=buckets,
-                   bucket_order=F.col(ts))
-    falls = runs.where("_fall").select(*keys, (F.col("_run") - 1).alias("_run"), F.col(ts).alias("_close"))
-    rises = runs.where("_rise").select(*keys, "_run", *[c for c in order if c != ts], ts)
-    rises = rises.join(falls, on=keys + ["_run"], how="left")
-
+                   bucket_order=F.col(ts), bucket_source=df)
+    # A fall closes the run before it, so it joins that run's group; sorted
+    # by order, it arrives after the run's rises and gives the closing time.
+    group_run = F.when(F.col("_fall"), F.col("_run") - 1).otherwise(F.col("_run"))
+    rest = [c for c in order if c != ts]
+    clustered = (runs.select(*keys, group_run.alias("_grp"), ts, *rest, "_fall")
+                     .repartition(*keys, "_grp")
+                     .sortWithinPartitions(*keys, "_grp", ts, *rest)
+                     .select(*keys, "_grp", ts, "_fall"))
     key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["alert_ts bigint"])
-    rest = [c for c in order if c != ts]
-    clustered = (rises.repartition(*keys, "_run")
-                      .sortWithinPartitions(*keys, "_run", ts, *rest)
-                      .select(*keys, "_run", ts, "_close"))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out_keys, out_ts = [], []
-        group = None
-        deadline = None
-        close = None
+        group, deadline = None, None
 
-        def flush():
+        def settle(close):
+            # The pending deadline fires unless a fall before it cancels it.
             if deadline is not None and (close is None or close >= deadline):
                 out_keys.append(group[:-1])
                 out_ts.append(deadline)
 
         for pdf in batches:
-            key_vals = list(zip(*[pdf[k].tolist() for k in keys], pdf["_run"].tolist()))
-            times = pdf[ts].tolist()
-            closes = pdf["_close"].tolist()
-            for g, t, c in zip(key_vals, times, closes):
+            groups = list(zip(*[pdf[k].tolist() for k in keys], pdf["_grp"].tolist()))
+            for g, t, is_fall in zip(groups, pdf[ts].tolist(), pdf["_fall"].tolist()):
                 if g != group:
-                    if group is not None:
-                        flush()
+                    if group is not None and deadline is not None:
+                        settle(None)
                     group, deadline = g, None
-                    close = None if c is None or pd.isna(c) else int(c)
-                if deadline is None:
+                if is_fall:
+                    settle(t)
+                    deadline = None
+                elif deadline is None:
                     deadline = t + interval
                 elif t >= deadline:
                     out_keys.append(g[:-1])
@@ -124,8 +122,8 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
             if len(out_ts) >= 65536:
                 yield _frame(keys, out_keys, out_ts)
                 out_keys, out_ts = [], []
-        if group is not None:
-            flush()
+        if group is not None and deadline is not None:
+            settle(None)
         if out_ts:
             yield _frame(keys, out_keys, out_ts)
 

@@ -85,10 +85,12 @@ def bucket_of(order: Column, bounds: list[float]) -> Column:
     return F.coalesce(tree(0, len(bounds)), F.lit(0))
 
 
-def with_order_bucket(df: DataFrame, order: Column, name: str, buckets: int | None = None) -> DataFrame:
-    """Add bucket column ``name`` for ``order`` (runs one sketch pass)."""
+def with_order_bucket(df: DataFrame, order: Column, name: str, buckets: int | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
+    """Add bucket column ``name`` for ``order``; the bounds come from one
+    sketch pass over ``source`` (``df`` itself by default)."""
     n = default_bucket_count(df) if buckets is None else buckets
-    bounds = quantile_bounds(df, order, n)
+    bounds = quantile_bounds(df if source is None else source, order, n)
     if len(bounds) <= TREE_LIMIT:
         return df.withColumn(name, bucket_of(order, bounds))
     from pyspark.ml.feature import Bucketizer

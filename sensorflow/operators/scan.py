@@ -59,16 +59,19 @@ def _as_cols(cols) -> list[Column]:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
-            buckets: int | None = None, bucket_order: Column | None = None) -> DataFrame:
+            buckets: int | None = None, bucket_order: Column | None = None,
+            bucket_source: DataFrame | None = None) -> DataFrame:
     """Add the running aggregates ``specs`` per ``keys`` in ``order``.
 
     ``order`` must be unique within a key.  ``bucket_order`` is the leading
     order expression used to cut buckets (the first order column by default);
-    it must be non-decreasing along ``order``.
+    it must be non-decreasing along ``order``.  Bucket bounds are sketched on
+    ``bucket_source`` when given (an upstream table with the same column),
+    which avoids running an expensive ``df`` once more just for the sketch.
     """
     lead = bucket_order if bucket_order is not None else F.col(order[0])
     bcol = "_bkt"
-    base = with_order_bucket(df, lead, bcol, buckets)
+    base = with_order_bucket(df, lead, bcol, buckets, source=bucket_source)
     part = keys + [bcol]
     w_local = Window.partitionBy(*part).orderBy(*_as_cols(order))
     w_all = w_local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
