@@ -25,14 +25,21 @@ def jump_alert(df: DataFrame, keys: list[str], order: list[str], value: str = "t
     return prev.where(F.col(last).isNotNull() & (F.abs(F.col(value) - F.col(last)) > threshold))
 
 
-def timer_events(df: DataFrame, keys: list[str], ts: str, delay: int, order_col: str = "seq") -> DataFrame:
+def timer_events(df: DataFrame, keys: list[str], ts: str, delay: int, order_col: str = "seq",
+                 deleted: DataFrame | None = None) -> DataFrame:
     """Every row emits ``(keys, at_ts = ts, value 1, seq)`` and sets a timer at
     ``ts + delay``; timers with equal key and time fire once, emitting
-    ``(keys, at_ts, value 10, seq null)``.  All timers fire by the end."""
+    ``(keys, at_ts, value 10, seq null)``.  All timers fire by the end.
+
+    ``deleted`` holds timers ``(keys, at_ts)`` that were deleted before they
+    fired; they emit nothing.
+    """
     rows = df.select(*keys, F.col(ts).alias("at_ts"), F.lit(1).alias("value"),
                      F.col(order_col).alias("seq"))
-    fired = (df.select(*keys, (F.col(ts) + F.lit(delay)).alias("at_ts")).distinct()
-               .select(*keys, "at_ts", F.lit(10).alias("value"), F.lit(None).cast("bigint").alias("seq")))
+    timers = df.select(*keys, (F.col(ts) + F.lit(delay)).alias("at_ts")).distinct()
+    if deleted is not None:
+        timers = timers.join(deleted.select(*keys, "at_ts"), on=keys + ["at_ts"], how="left_anti")
+    fired = timers.select(*keys, "at_ts", F.lit(10).alias("value"), F.lit(None).cast("bigint").alias("seq"))
     return rows.unionByName(fired)
 
 

@@ -102,7 +102,12 @@ def avg_changelog(df: DataFrame, keys: list[str], order: list[str], value: str =
         *[x for x in df.columns], "_c.is_add", F.col("_c.v").alias(name))
 
 
+def rounded_mean(value: Column) -> Column:
+    """Aggregate: the mean rounded half up to two decimals, accumulated as an
+    exact sum of hundredths and a count (both combine map side)."""
+    return half_up_mean(F.sum(cents(value)), F.count(value))
+
+
 def group_rounded_avg(df: DataFrame, keys: list[str], value: str = "temp", name: str = "avg_temp") -> DataFrame:
     """Per key, the mean rounded half up to two decimals over exact cents."""
-    agg = df.groupBy(*keys).agg(F.sum(cents(F.col(value))).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return agg.select(*keys, half_up_mean(F.col("_s"), F.col("_n")).alias(name))
+    return df.groupBy(*keys).agg(rounded_mean(F.col(value)).alias(name))

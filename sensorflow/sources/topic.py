@@ -40,6 +40,16 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
     return from_kafka_frame(reader.load())
 
 
+def kafka_csv_stream(spark: SparkSession, servers: str, topic: str, strict: bool = False,
+                     **options: str) -> tuple[DataFrame, DataFrame]:
+    """A live topic of ``id,ts,temp`` CSV messages as ``(readings, rejects)``
+    streams, parsed by the shared line parser."""
+    from sensorflow.functions.parse import split_good_bad
+
+    records = kafka_stream(spark, servers, topic, **options)
+    return split_good_bad(records, "value", keep=("msg_partition", "msg_offset", "msg_ts"), strict=strict)
+
+
 def landed_stream(spark: SparkSession, data_dir: str, table: str = "sensor_messages",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic table read as a stream of records."""

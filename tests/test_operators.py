@@ -192,3 +192,23 @@ def test_task_index_runs_setup_and_teardown(spark, tmp_dir):
     assert {r.task_index for r in out} <= {0, 1, 2}
     files = os.listdir(tmp_dir)
     assert files and all(open(os.path.join(tmp_dir, f)).read() == "closed" for f in files)
+
+
+def test_deleted_timers_do_not_fire(spark):
+    df = readings(spark, [(1, 0, 1.0), (2, 1000, 1.0)])
+    deleted = spark.createDataFrame([("s", 5000)], "sensor_id string, at_ts long")
+    out = alerts.timer_events(df, ["sensor_id"], "ts", 5000, deleted=deleted).collect()
+    assert sorted((r.at_ts, r.value) for r in out) == [(0, 1), (1000, 1), (6000, 10)]
+
+
+def test_random_walk_is_repeatable_and_walks(spark):
+    from sensorflow.sources.generate import random_walk
+
+    a = random_walk(spark, sensors=4, steps=50, seed=3)
+    b = random_walk(spark, sensors=4, steps=50, seed=3).repartition(5)
+    assert a.count() == 200 and a.exceptAll(b).count() == 0
+    rows = sorted((r.sensor_id, r.ts, r.temp) for r in a.collect())
+    steps = [t2 - t1 for (s1, _, t1), (s2, _, t2) in zip(rows, rows[1:]) if s1 == s2]
+    mean = sum(steps) / len(steps)
+    var = sum((x - mean) ** 2 for x in steps) / len(steps)
+    assert abs(mean) < 0.5 and 0.6 < var < 1.5
