@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.parse import split_good_bad
 from sensorflow.operators import words
 from sensorflow.operators.dedupe import RECORD_ID
+from sensorflow.operators.scan import Running
 from sensorflow.plans import topic as topic_jobs
 from sensorflow.session import ship_package
 from sensorflow.sources.tables import READING_LOG_SCHEMA, is_valid_reading, stream_table
@@ -21,6 +22,7 @@ from sensorflow.sources.text import line_table_stream
 from sensorflow.sources.topic import landed_stream
 from sensorflow.streaming.processors import (JumpAlert, OrderedRowsAverage, RunningCount, WallClockRisingAlert,
                                               WallClockTimers)
+from sensorflow.streaming.carried import run_carried
 from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, run_to_files,
                                          run_until_timers_fire, start_batches)
 
@@ -67,40 +69,72 @@ def sql_one_sensor_view(spark: SparkSession, data_dir: str, sensor: str = "senso
 def stream_word_count(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Every token occurrence with its word's running count, emitted per
-    occurrence by a stateful processor keyed by word."""
-    ship_package(spark)
+    occurrence.  Each micro-batch is counted with the skew-safe scan and
+    continued from the word totals of earlier batches."""
     toks = words.tokens(line_table_stream(spark, data_dir, max_files_per_trigger), "value", keep=("line_id",))
-    counted = toks.groupBy("word").transformWithStateInPandas(
-        RunningCount(["word"], ["line_id", "pos"], ["line_id", "pos"]),
-        "line_id long, pos int, word string, running_count long", "append", "None")
-    return run_to_files(counted, _out(spark, out, "stream_word_count")).select(
-        "line_id", "pos", "word", "running_count")
+    counted = run_carried(toks, ["word"], ["line_id", "pos"],
+                          [Running("running_count", "sum", F.lit(1).cast("bigint"))],
+                          "word string, _s0 bigint", _out(spark, out, "stream_word_count"))
+    return counted.select("line_id", "pos", "word", "running_count")
 
 
 def temp_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
                     out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Jump alerts over readings read as a stream; the previous temp per
-    sensor lives in the state store."""
+    """Jump alerts over readings read as a stream.  Each micro-batch finds
+    previous temps with the skew-safe scan; a sensor's first reading in a
+    batch compares with the last temp carried from earlier batches."""
+    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
+        "seq", "sensor_id", "temp")
+
+    def alerts_only(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("last_temp").isNotNull()
+                          & (F.abs(F.col("temp") - F.col("last_temp")) > threshold))
+
+    got = run_carried(valid, ["sensor_id"], ["seq"], [Running("last_temp", "prev", F.col("temp"))],
+                      "sensor_id string, _s0 double", _out(spark, out, "temp_jump_alert"), alerts_only)
+    return got.select("seq", "sensor_id", "last_temp", "temp")
+
+
+def temp_jump_alert_stateful(spark: SparkSession, data_dir: str, threshold: float = 10.0,
+                             out: StreamOutput | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Jump alerts with the previous temp per sensor in the state store
+    (``transformWithStateInPandas``); a sensor's rows of one micro-batch are
+    handled by one task."""
     ship_package(spark)
     valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
         "seq", "sensor_id", "temp")
     alerts = valid.groupBy("sensor_id").transformWithStateInPandas(
         JumpAlert(["sensor_id"], ["seq"], ["seq", "temp"], "temp", threshold),
         "seq long, temp double, sensor_id string, last_temp double", "append", "None")
-    return run_to_files(alerts, _out(spark, out, "temp_jump_alert")).select(
+    return run_to_files(alerts, _out(spark, out, "temp_jump_alert_state")).select(
         "seq", "sensor_id", "last_temp", "temp")
 
 
 def shard_running_count(spark: SparkSession, data_dir: str, shards: int = 4,
                         out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count per shard ``seq mod shards``, kept in the state store so
-    a restarted job continues each shard's count."""
-    ship_package(spark)
+    """Running count per shard ``seq mod shards``; the counts are carried
+    across micro-batches and restarts, and every shard is scanned in
+    parallel even though each holds a quarter of the rows."""
     rows = readings_stream(spark, data_dir, max_files_per_trigger).select(
         "seq", F.pmod(F.col("seq"), F.lit(shards)).cast("int").alias("shard"))
-    counted = rows.groupBy("shard").transformWithStateInPandas(
-        RunningCount(["shard"], ["seq"], ["seq"]), "seq long, shard int, running_count long", "append", "None")
-    return run_to_files(counted, _out(spark, out, "shard_running_count")).select("seq", "shard", "running_count")
+    got = run_carried(rows, ["shard"], ["seq"], [Running("running_count", "sum", F.lit(1).cast("bigint"))],
+                      "shard int, _s0 bigint", _out(spark, out, "shard_running_count"))
+    return got.select("seq", "shard", "running_count")
+
+
+def keyed_running_count_stateful(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-sensor running count with the count in the state store
+    (``transformWithStateInPandas``)."""
+    ship_package(spark)
+    rows = readings_stream(spark, data_dir, max_files_per_trigger).where(F.col("sensor_id").isNotNull()).select(
+        "seq", "sensor_id")
+    counted = rows.groupBy("sensor_id").transformWithStateInPandas(
+        RunningCount(["sensor_id"], ["seq"], ["seq"]), "seq long, sensor_id string, running_count long",
+        "append", "None")
+    return run_to_files(counted, _out(spark, out, "keyed_running_count_state")).select(
+        "seq", "sensor_id", "running_count")
 
 
 def word_count_table_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,

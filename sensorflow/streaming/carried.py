@@ -1,0 +1,106 @@
+"""Per-row keyed running aggregates on a stream, without a hot-key task.
+
+Each micro-batch is processed with the batch scan of
+:mod:`sensorflow.operators.scan` (which splits a hot key over many tasks),
+and the per-key state from earlier batches (running totals, last values) is
+a small table joined in.  State and output are written to folders named by
+the micro-batch id and rewritten whole if a batch is replayed, so a restart
+from the checkpoint neither loses nor repeats rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorflow.operators.scan import Running, running
+from sensorflow.streaming.runner import StreamOutput, await_done, batch_folder, start_batches
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _combine(kind: str, local: Column, prior: Column) -> Column:
+    if kind == "sum":
+        return F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))
+    if kind == "min":
+        return F.least(local, prior)
+    return F.greatest(local, prior)
+
+
+def carried_running(batch: DataFrame, prior: DataFrame | None, keys: list[str], order: list[str],
+                    specs: list[Running], state_schema: str) -> tuple[DataFrame, DataFrame]:
+    """Running aggregates of one micro-batch continued from ``prior`` state.
+
+    Returns ``(rows, state)``: the batch's rows with the aggregates, and the
+    state after the batch (one row per key: ``_s<i>`` per spec).
+    """
+    spark = batch.sparkSession
+    if prior is None:
+        prior = spark.createDataFrame([], state_schema)
+    first = Running("_first", "sum", F.lit(1).cast("bigint"))
+    local = running(batch, keys, order, specs + [first])
+    totals = []
+    for i, s in enumerate(specs):
+        if s.kind == "prev":
+            totals.append(F.max_by(s.expr, F.struct(*[F.col(c) for c in order])).alias(f"_b{i}"))
+        else:
+            totals.append({"sum": F.sum, "min": F.min, "max": F.max}[s.kind](s.expr).alias(f"_b{i}"))
+    batch_state = batch.groupBy(*keys).agg(*totals)
+
+    rows = local.join(prior, on=keys, how="left")
+    for i, s in enumerate(specs):
+        if s.kind == "prev":
+            val = F.when(F.col("_first") == 1, F.col(f"_s{i}")).otherwise(F.col(s.name))
+        else:
+            val = _combine(s.kind, F.col(s.name), F.col(f"_s{i}"))
+        rows = rows.withColumn(s.name, val)
+    rows = rows.drop("_first", *[f"_s{i}" for i in range(len(specs))])
+
+    merged = prior.join(batch_state, on=keys, how="full_outer")
+    state_cols = []
+    for i, s in enumerate(specs):
+        if s.kind == "prev":
+            v = F.coalesce(F.col(f"_b{i}"), F.col(f"_s{i}"))
+        else:
+            v = _combine(s.kind, F.col(f"_b{i}"), F.col(f"_s{i}")) if s.kind != "sum" else \
+                F.coalesce(F.col(f"_b{i}"), F.lit(0)) + F.coalesce(F.col(f"_s{i}"), F.lit(0))
+        state_cols.append(v.alias(f"_s{i}"))
+    return rows, merged.select(*keys, *state_cols)
+
+
+def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: list[Running],
+                state_schema: str, out: StreamOutput, finish=None) -> DataFrame:
+    """Run ``stream`` through :func:`carried_running` to the end of its input.
+
+    ``finish(rows)`` shapes each batch's rows before they are written (for
+    example, to keep only alerts).  Returns the committed output.
+    """
+    spark = stream.sparkSession
+    rows_root, state_root = f"{out.path}/rows", f"{out.path}/state"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _versions(spark, state_root) if v < batch_id]
+        prior = spark.read.schema(state_schema).parquet(batch_folder(state_root, earlier[-1])) if earlier else None
+        rows, state = carried_running(batch, prior, keys, order, specs, state_schema)
+        if finish is not None:
+            rows = finish(rows)
+        rows.write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
+        state.write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+
+    await_done(start_batches(stream, land, out.checkpoint))
+    if not _versions(spark, rows_root):
+        return None
+    return spark.read.parquet(rows_root).drop("batch")

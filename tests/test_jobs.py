@@ -58,6 +58,8 @@ JOBS = [
     (streams.sql_one_sensor_view, readings.SQL_ONE_SENSOR_VIEW_SQL),
     (streams.stream_word_count, text.STREAM_WORD_COUNT_SQL),
     (streams.temp_jump_alert, readings.TEMP_JUMP_ALERT_SQL),
+    (streams.temp_jump_alert_stateful, readings.TEMP_JUMP_ALERT_SQL),
+    (streams.keyed_running_count_stateful, readings.KEYED_RUNNING_COUNT_SQL),
     (streams.shard_running_count, readings.SHARD_RUNNING_COUNT_SQL),
     (streams.word_count_table_stream, text.WORD_COUNT_FILE_SQL),
     (streams.ingest_topic_readings, topic.GOOD_SQL),
