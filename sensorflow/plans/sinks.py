@@ -54,10 +54,13 @@ FROM reading_log WHERE {VALID} GROUP BY sensor_id
 def latest_temp_to_kv(spark: SparkSession, data_dir: str, hash_name: str = "sensor_temp",
                       store: object | None = None) -> DataFrame:
     """Set field ``sensor_id`` of hash ``sensor_temp`` to the temp of the
-    sensor's last-arriving valid reading; returns the hash."""
+    sensor's last-arriving valid reading; returns the hash.  ``store`` is a
+    folder-backed store (the default) or any object with ``writer(name)``
+    returning a client with ``set_many`` and ``close``, such as
+    :class:`sensorflow.sinks.kv.RedisHashWriter` behind a factory."""
     store = store or kv.FileHashStore(scratch_path(spark, "kv"))
     rows = kv.latest_temp_hash(valid_readings(reading_log(spark, data_dir)))
-    kv.write_hash(rows, hash_name, "field", "value", "ord", store.writer)
+    kv.write_hash(rows, hash_name, "field", "value", "ord", store=store)
     return store.read(spark, hash_name)
 
 
@@ -75,7 +78,7 @@ def index_reading_documents(spark: SparkSession, data_dir: str, index: str = "se
     store = store or index_sink.FileIndexStore(scratch_path(spark, "index"))
     docs = index_sink.reading_documents(valid_readings(reading_log(spark, data_dir)))
     fields = ["seq", "id", "temp", "ts"]
-    index_sink.write_documents(docs, index, "doc_id", fields, store.writer)
+    index_sink.write_documents(docs, index, "doc_id", fields, store=store)
     got = store.read(spark, index, "seq BIGINT, id STRING, temp STRING, ts STRING")
     return got.select("seq", F.col("_id").alias("doc_id"), "id", "temp", "ts")
 

@@ -42,6 +42,11 @@ class FileIndexStore:
     def writer(self, index: str) -> "FileIndexWriter":
         return FileIndexWriter(self.folder, index)
 
+    def write_frame(self, docs: DataFrame, index: str, id_col: str, fields: list[str]) -> None:
+        """Append documents with Spark's JSON writer."""
+        docs.select(F.lit(index).alias("_index"), F.col(id_col).alias("_id"), *fields) \
+            .write.mode("append").json(self.folder)
+
     def read(self, spark: SparkSession, index: str, schema: str) -> DataFrame:
         raw = spark.read.schema(f"_index STRING, _id STRING, {schema}").json(self.folder)
         return raw.where(F.col("_index") == index).dropDuplicates(["_id"]).drop("_index")
@@ -81,8 +86,15 @@ class ElasticsearchWriter:
 
 
 def write_documents(docs: DataFrame, index: str, id_col: str, fields: list[str],
-                    writer_factory: Callable[[str], object]) -> None:
-    """Index ``fields`` of every row under its ``id_col``, from the executors."""
+                    writer_factory: Callable[[str], object] | None = None, store: object | None = None) -> None:
+    """Index ``fields`` of every row under its ``id_col``: through a store's
+    own DataFrame writer when it has one, else with one bulk client per
+    partition from the executors."""
+    if store is not None and hasattr(store, "write_frame"):
+        store.write_frame(docs, index, id_col, fields)
+        return
+    if writer_factory is None:
+        writer_factory = store.writer
     ship_package(docs.sparkSession)
     rows = docs.select(id_col, *fields)
 

@@ -39,6 +39,11 @@ class FileHashStore:
     def writer(self, name: str) -> "FileHashWriter":
         return FileHashWriter(self.folder, name)
 
+    def write_frame(self, rows: DataFrame, name: str) -> None:
+        """Append ``(field, value, ord)`` rows with Spark's JSON writer."""
+        rows.select(F.lit(name).alias("hash"), F.col("f").alias("field"), F.col("v").alias("value"),
+                    F.col("o").alias("ord")).write.mode("append").json(self.folder)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         raw = spark.read.schema("hash STRING, field STRING, value STRING, ord BIGINT").json(self.folder)
         raw = raw.where(F.col("hash") == name)
@@ -97,11 +102,18 @@ class RedisHashWriter:
 
 
 def write_hash(df: DataFrame, name: str, field_col: str, value_col: str, order_col: str,
-               writer_factory: Callable[[str], object]) -> None:
-    """Write ``(field, value, order)`` rows into hash ``name`` from the executors."""
-    ship_package(df.sparkSession)
+               writer_factory: Callable[[str], object] | None = None, store: object | None = None) -> None:
+    """Write ``(field, value, order)`` rows into hash ``name``: through a
+    store's own DataFrame writer when it has one, else with one client per
+    partition from the executors."""
     rows = df.select(F.col(field_col).alias("f"), F.col(value_col).cast("string").alias("v"),
                      F.col(order_col).cast("bigint").alias("o"))
+    if store is not None and hasattr(store, "write_frame"):
+        store.write_frame(rows, name)
+        return
+    if writer_factory is None:
+        writer_factory = store.writer
+    ship_package(df.sparkSession)
 
     def per_partition(it: Iterator) -> None:
         w = writer_factory(name)

@@ -18,6 +18,8 @@ def test_kv_hash_is_replay_safe(spark, sf01, tmp_dir):
     want = sorted(first.collect())
     # Replay an older part of the input after the full run.
     early = valid_readings(reading_log(spark, sf01)).orderBy("seq").limit(5000)
+    kv.write_hash(kv.latest_temp_hash(early), "sensor_temp", "field", "value", "ord", store=store)
+    # The per-partition client path leaves the same hash too.
     kv.write_hash(kv.latest_temp_hash(early), "sensor_temp", "field", "value", "ord", store.writer)
     assert sorted(store.read(spark, "sensor_temp").collect()) == want
 
