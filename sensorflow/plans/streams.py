@@ -304,3 +304,77 @@ def processing_time_rising_alert(spark: SparkSession, data_dir: str, interval_ms
         WallClockRisingAlert("sensor_id", "seq", "temp", interval_ms),
         "sensor_id string, alert_ts long", "append", "ProcessingTime")
     return run_until_timers_fire(res, _out(spark, out, "processing_time_rising_alert"), interval_ms / 1000 + 3)
+
+
+# -- rolling aggregates and changelogs on streams ---------------------------------------
+
+def _valid_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading())
+
+
+def rolling_min_reduce_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each streamed reading's ts with the sensor's lowest temp so far."""
+    rows = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "ts", "temp")
+    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("min_temp", "min", F.col("temp"))],
+                      "sensor_id string, _s0 double", _out(spark, out, "rolling_min_stream"))
+    return got.select("seq", "sensor_id", "ts", "min_temp")
+
+
+def max_temp_reading_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """For each streamed in-range reading, the sensor's hottest reading so far
+    (the earliest on ties)."""
+    from sensorflow.operators.routing import in_range
+
+    rows = _valid_stream(spark, data_dir, max_files_per_trigger).where(in_range("temp", 0.0, 100.0)).select(
+        "seq", "sensor_id", "ts", "temp")
+    best = F.struct(F.col("temp").alias("v"), (-F.col("seq")).alias("o"), F.col("ts").alias("t"))
+    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("_best", "max", best)],
+                      "sensor_id string, _s0 struct<v:double,o:bigint,t:bigint>",
+                      _out(spark, out, "max_temp_reading_stream"))
+    return got.select("seq", "sensor_id", (-F.col("_best.o")).alias("best_seq"), F.col("_best.t").alias("best_ts"),
+                      F.col("_best.v").alias("best_temp"))
+
+
+def keyed_running_count_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streamed readings numbered 1, 2, 3, ... per sensor."""
+    rows = readings_stream(spark, data_dir, max_files_per_trigger).where(F.col("sensor_id").isNotNull()).select(
+        "seq", "sensor_id")
+    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("running_count", "sum", F.lit(1).cast("bigint"))],
+                      "sensor_id string, _s0 bigint", _out(spark, out, "keyed_running_count_stream"))
+    return got.select("seq", "sensor_id", "running_count")
+
+
+def count_changelog_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The running count per sensor as retract/add rows, from a stream."""
+    counted = keyed_running_count_stream(spark, data_dir, out, max_files_per_trigger)
+    k = F.col("running_count")
+    changes = F.when(k > 1, F.array(F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")),
+                                    F.struct(F.lit(True).alias("is_add"), k.alias("cnt")))) \
+               .otherwise(F.array(F.struct(F.lit(True).alias("is_add"), k.alias("cnt"))))
+    return counted.select("seq", "sensor_id", F.explode(changes).alias("c")).select(
+        "seq", "sensor_id", "c.is_add", "c.cnt")
+
+
+def avg_temp_changelog_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The running rounded mean per sensor as a retract changelog, from a
+    stream: the carried state is the exact sum of hundredths and the count."""
+    from sensorflow.operators.rolling import cents, half_up_mean
+
+    rows = _valid_stream(spark, data_dir, max_files_per_trigger).select(
+        "seq", "sensor_id", cents(F.col("temp")).alias("c"))
+    got = run_carried(rows, ["sensor_id"], ["seq"],
+                      [Running("_s", "sum", F.col("c")), Running("_n", "sum", F.lit(1).cast("bigint"))],
+                      "sensor_id string, _s0 bigint, _s1 bigint", _out(spark, out, "avg_changelog_stream"))
+    cur = half_up_mean(F.col("_s"), F.col("_n"))
+    prev = half_up_mean(F.col("_s") - F.col("c"), F.col("_n") - 1)
+    changes = (F.when(F.col("_n") == 1, F.array(F.struct(F.lit(True).alias("is_add"), cur.alias("v"))))
+               .when(prev != cur, F.array(F.struct(F.lit(False).alias("is_add"), prev.alias("v")),
+                                          F.struct(F.lit(True).alias("is_add"), cur.alias("v"))))
+               .otherwise(F.array().cast("array<struct<is_add:boolean,v:double>>")))
+    return got.select("seq", "sensor_id", F.explode(changes).alias("x")).select(
+        "seq", "sensor_id", "x.is_add", F.col("x.v").alias("avg_temp"))

@@ -77,3 +77,15 @@ def test_topic_ingest_counts_each_record_once(spark, sf01, tmp_dir):
     rejects = streams.ingested_rejects(spark, out)
     distinct = con.sql("SELECT count(*) FROM (SELECT DISTINCT msg_partition, msg_offset FROM sensor_messages)")
     assert len(a) + rejects.count() == distinct.fetchall()[0][0]
+
+
+def test_rolling_streams_match_batch_across_batch_cuts(spark, sf01, tmp_dir):
+    data = split_table(spark, sf01, tmp_dir, "reading_log", "seq", 3)
+    con = compare.duck(sf01)
+    for job, sql in [(streams.rolling_min_reduce_stream, readings.ROLLING_MIN_REDUCE_SQL),
+                     (streams.max_temp_reading_stream, readings.MAX_TEMP_READING_BY_SENSOR_SQL),
+                     (streams.keyed_running_count_stream, readings.KEYED_RUNNING_COUNT_SQL),
+                     (streams.count_changelog_stream, readings.COUNT_CHANGELOG_SQL),
+                     (streams.avg_temp_changelog_stream, readings.AVG_TEMP_CHANGELOG_SQL)]:
+        cols, a = compare.spark_rows(job(spark, data, max_files_per_trigger=1))
+        assert a == compare.duck_rows(con, sql, cols), job.__name__
