@@ -9,8 +9,9 @@ it has at least three fields (extra ones are ignored) and
 * ``temp``, after trimming spaces, is a finite decimal number with optional
   sign, digits and/or a fraction, and an optional exponent.
 
-Everything else, a null line included, is bad.  The parser is made of native
-expressions, so it runs inside whole-stage code generation.
+Everything else, a null line included, is bad.  The parser is one anchored
+regular expression and casts, all native, so it runs inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.text import trimmed_split
 
-TS_PATTERN = r"^[+-]?[0-9]{1,19}\z"
-TEMP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A good line as one anchored pattern: field 1 (no comma), a ts of an
+# optional sign and 1 to 19 ASCII digits, a temp with spaces around it, then
+# nothing or a comma and anything.  This equals splitting on commas, dropping
+# trailing empty fields and checking the first three, because a good third
+# field is never empty; one pattern keeps the parse a few native calls.
+LINE_PATTERN = (r"(?s)^([^,]*),([+-]?[0-9]{1,19}),[ ]*"
+                r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ ]*(?:,.*)?\z")
 
 
 def parse_line(value: Column | str) -> Column:
@@ -30,17 +35,14 @@ def parse_line(value: Column | str) -> Column:
     ``ok`` is false for a bad line, and the other fields are then null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    fields = trimmed_split(v, ",")
-    id_field = F.try_element_at(fields, F.lit(1))
-    ts_field = F.try_element_at(fields, F.lit(2))
-    temp_field = F.trim(F.try_element_at(fields, F.lit(3)))
-    ts = F.when(ts_field.rlike(TS_PATTERN), ts_field.try_cast("bigint"))
-    temp = F.when(temp_field.rlike(TEMP_PATTERN), temp_field.try_cast("double"))
+    shaped = F.coalesce(v.rlike(LINE_PATTERN), F.lit(False))
+    ts = F.regexp_extract(v, LINE_PATTERN, 2).try_cast("bigint")
+    temp = F.regexp_extract(v, LINE_PATTERN, 3).try_cast("double")
     finite = temp.isNotNull() & ~F.isnan(temp) & (F.abs(temp) != F.lit(float("inf")))
-    ok = F.coalesce(v.isNotNull() & (F.size(fields) >= 3) & ts.isNotNull() & finite, F.lit(False))
+    ok = shaped & F.coalesce(ts.isNotNull() & finite, F.lit(False))
     return F.struct(
         ok.alias("ok"),
-        F.when(ok, id_field).alias("sensor_id"),
+        F.when(ok, F.regexp_extract(v, LINE_PATTERN, 1)).alias("sensor_id"),
         F.when(ok, ts).alias("ts"),
         F.when(ok, temp).alias("temp"),
     )
