@@ -16,7 +16,7 @@ from sensorflow.operators import words
 from sensorflow.operators.dedupe import RECORD_ID
 from sensorflow.operators.scan import Running
 from sensorflow.plans import topic as topic_jobs
-from sensorflow.session import ship_package
+from sensorflow.session import ensure_state_store, ship_package
 from sensorflow.sources.tables import READING_LOG_SCHEMA, is_valid_reading, stream_table
 from sensorflow.sources.text import line_table_stream
 from sensorflow.sources.topic import landed_stream
@@ -102,6 +102,7 @@ def temp_jump_alert_stateful(spark: SparkSession, data_dir: str, threshold: floa
     (``transformWithStateInPandas``); a sensor's rows of one micro-batch are
     handled by one task."""
     ship_package(spark)
+    ensure_state_store(spark)
     valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
         "seq", "sensor_id", "temp")
     alerts = valid.groupBy("sensor_id").transformWithStateInPandas(
@@ -128,6 +129,7 @@ def keyed_running_count_stateful(spark: SparkSession, data_dir: str, out: Stream
     """Per-sensor running count with the count in the state store
     (``transformWithStateInPandas``)."""
     ship_package(spark)
+    ensure_state_store(spark)
     rows = readings_stream(spark, data_dir, max_files_per_trigger).where(F.col("sensor_id").isNotNull()).select(
         "seq", "sensor_id")
     counted = rows.groupBy("sensor_id").transformWithStateInPandas(
@@ -271,6 +273,7 @@ def over_two_rows_stream(spark: SparkSession, data_dir: str, out: StreamOutput |
     event time; rows are released in event-time order as the 1 s watermark
     passes them, and readings behind the watermark are dropped."""
     ship_package(spark)
+    ensure_state_store(spark)
     ev = _event_time_readings(spark, data_dir, max_files_per_trigger, delay)
     res = ev.groupBy("sensor_id").transformWithStateInPandas(
         OrderedRowsAverage("sensor_id", "ts", "seq", "temp", 3),
@@ -284,6 +287,7 @@ def processing_time_keyed_timers(spark: SparkSession, data_dir: str, delay_ms: i
     """``1`` per reading and ``10`` when a wall-clock timer set 5 s after the
     reading was processed fires."""
     ship_package(spark)
+    ensure_state_store(spark)
     valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
         "seq", "sensor_id", "ts")
     res = valid.groupBy("sensor_id").transformWithStateInPandas(
@@ -298,6 +302,7 @@ def processing_time_rising_alert(spark: SparkSession, data_dir: str, interval_ms
     """The rising alert with 10 s timers on the wall clock of the processing
     machine; rows of a sensor are taken in arrival order."""
     ship_package(spark)
+    ensure_state_store(spark)
     valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
         "seq", "sensor_id", "temp")
     res = valid.groupBy("sensor_id").transformWithStateInPandas(

@@ -27,6 +27,7 @@ BASE_CONF = {
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -61,6 +62,18 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             pass
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_state_store(spark: SparkSession) -> None:
+    """Stateful processors (``transformWithStateInPandas``) need the RocksDB
+    state store; select it when the session still has the default."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or "HDFSBackedStateStoreProvider" in current:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised intermediates.
 
