@@ -383,3 +383,15 @@ def avg_temp_changelog_stream(spark: SparkSession, data_dir: str, out: StreamOut
                .otherwise(F.array().cast("array<struct<is_add:boolean,v:double>>")))
     return got.select("seq", "sensor_id", F.explode(changes).alias("x")).select(
         "seq", "sensor_id", "x.is_add", F.col("x.v").alias("avg_temp"))
+
+
+def count_window_min_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2,
+                            out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """On every 2nd streamed reading of a sensor, the lowest temp of its last
+    10; windows spanning micro-batches use the rows carried from earlier ones."""
+    from sensorflow.streaming.carried import run_count_window
+
+    rows = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "temp")
+    got = run_count_window(rows, ["sensor_id"], "seq", "temp", size, slide, "min", "min_temp",
+                           _out(spark, out, "count_window_stream"))
+    return got.select("seq", "sensor_id", "min_temp")

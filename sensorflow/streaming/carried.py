@@ -104,3 +104,48 @@ def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: lis
     if not _versions(spark, rows_root):
         return None
     return spark.read.parquet(rows_root).drop("batch")
+
+
+def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str, size: int, slide: int,
+                     agg: str, name: str, out: StreamOutput, block_rows: int = 1 << 20) -> DataFrame:
+    """Sliding count window on a stream: on every ``slide``-th row of a key,
+    ``agg`` of ``value`` over that row and up to ``size - 1`` rows before it.
+
+    The state per key is its row count and its last ``size - 1`` rows; they
+    re-enter the next micro-batch as context rows, so windows that span
+    micro-batches see their earlier rows.  Positions come from the skew-safe
+    scan and frames from the blocked trailing window.
+    """
+    from sensorflow.operators.scan import position, trailing
+
+    spark = stream.sparkSession
+    rows_root, state_root = f"{out.path}/rows", f"{out.path}/state"
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields if f.name in keys)
+    state_schema = f"{key_schema}, n bigint, tail array<struct<pos:bigint,v:double>>"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _versions(spark, state_root) if v < batch_id]
+        prior = (spark.read.schema(state_schema).parquet(batch_folder(state_root, earlier[-1])) if earlier
+                 else spark.createDataFrame([], state_schema))
+        local = position(batch.select(*keys, order, F.col(value).alias("_v")), keys, [order], name="_lp")
+        fresh = (local.join(prior.select(*keys, "n"), on=keys, how="left")
+                      .select(*keys, order, (F.coalesce(F.col("n"), F.lit(0)) + F.col("_lp")).alias("_pos"),
+                              "_v", F.lit(False).alias("_ctx")))
+        context = (prior.select(*keys, F.explode("tail").alias("t"))
+                        .select(*keys, F.lit(None).cast("bigint").alias(order), F.col("t.pos").alias("_pos"),
+                                F.col("t.v").alias("_v"), F.lit(True).alias("_ctx")))
+        both = fresh.unionByName(context)
+        framed = trailing(both, keys, "_pos", size, {name: (agg, F.col("_v"))}, block_rows=block_rows)
+        framed.where(~F.col("_ctx") & (F.col("_pos") % slide == 0)).select(order, *keys, name) \
+              .write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
+        last = both.groupBy(*keys).agg(F.max("_pos").alias("n"))
+        tail = (both.join(last, on=keys).where(F.col("_pos") > F.col("n") - (size - 1))
+                    .groupBy(*keys, "n")
+                    .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), F.col("_v").alias("v"))))
+                         .alias("tail")))
+        tail.select(*keys, "n", "tail").write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+
+    await_done(start_batches(stream, land, out.checkpoint))
+    if not _versions(spark, rows_root):
+        return None
+    return spark.read.parquet(rows_root).drop("batch")

@@ -86,6 +86,7 @@ def test_rolling_streams_match_batch_across_batch_cuts(spark, sf01, tmp_dir):
                      (streams.max_temp_reading_stream, readings.MAX_TEMP_READING_BY_SENSOR_SQL),
                      (streams.keyed_running_count_stream, readings.KEYED_RUNNING_COUNT_SQL),
                      (streams.count_changelog_stream, readings.COUNT_CHANGELOG_SQL),
-                     (streams.avg_temp_changelog_stream, readings.AVG_TEMP_CHANGELOG_SQL)]:
+                     (streams.avg_temp_changelog_stream, readings.AVG_TEMP_CHANGELOG_SQL),
+                     (streams.count_window_min_stream, readings.COUNT_WINDOW_MIN_SQL)]:
         cols, a = compare.spark_rows(job(spark, data, max_files_per_trigger=1))
         assert a == compare.duck_rows(con, sql, cols), job.__name__
