@@ -149,6 +149,16 @@ def test_rising_alert_matches_model(spark, steps, buckets):
     assert got == sorted(rising_model(rows, 10_000))
 
 
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 80), st.integers(0, 3)), min_size=1, max_size=40))
+def test_rising_alert_long_runs_by_doubling(spark, steps):
+    rows = [(t * 1000, i + 1, float(v)) for i, (t, v) in enumerate(steps)]
+    df = readings(spark, [(s, t, v) for t, s, v in rows])
+    got = sorted(r.alert_ts for r in alerts.rising_alert(df, ["sensor_id"], ["ts", "seq"], interval=10_000,
+                                                         buckets=2, long_run_rises=None).collect())
+    assert got == sorted(rising_model(rows, 10_000))
+
+
 def test_connect_map_shapes(spark):
     df = readings(spark, [(1, 0, 35.0), (2, 0, 20.0)])
     b = routing.split_branches(df)
