@@ -102,7 +102,13 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
     key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["alert_ts bigint"])
     long_runs = None
-    if long_run_rises is not None and long_run_rises > 0:
+    check_runs = long_run_rises is not None and long_run_rises > 0
+    if check_runs:
+        # A run can only be long where a key has that many rows: a cheap
+        # partial aggregate over the input rules it out in the common case.
+        biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        check_runs = biggest > long_run_rises
+    if check_runs:
         sizes = grouped.where(~F.col("_fall")).groupBy(*keys, "_grp").agg(F.count(F.lit(1)).alias("_m"))
         long_runs = sizes.where(F.col("_m") > long_run_rises).select(*keys, "_grp")
         # One pass finds the runs too long for one task (usually none).
