@@ -110,7 +110,7 @@ def ship_package(spark: SparkSession) -> None:
     workers.
 
     Operators that run pandas code in tasks (and stateful stream processors,
-    whose classes are also loaded by a driver-side runner) reference
+    whose classes are also loaded by a driver-side runner) use
     functions and classes of this package.  Registering its modules for
     pickling by value sends that code along, so workers need no installed
     copy of the package.

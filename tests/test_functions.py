@@ -20,6 +20,7 @@ def test_trimmed_split_drops_only_trailing_empty_tokens(spark):
         ["a", "1", "2.0"], ["", "a"], []]
 
 
+# Message lines below are made up for the test, the bad ones deliberately corrupted.
 @pytest.mark.parametrize("line, expected", [
     ("a,1,2.0,x", ("a", 1, 2.0)),
     ("sensor_1,1772409602806,24.59", ("sensor_1", 1772409602806, 24.59)),

@@ -121,7 +121,7 @@ def test_rising_alert_cases(spark):
 
 
 def rising_model(rows, interval):
-    """Reference model: the per-key state machine over rows in (ts, seq) order."""
+    """Python model: the per-key state machine over rows in (ts, seq) order."""
     out, last, deadline = [], None, None
     for ts, _, temp in sorted(rows):
         if deadline is not None and deadline <= ts:

@@ -66,6 +66,7 @@ def test_csv_filter_writes_only_the_sensor(spark, tmp_dir):
 
 
 def test_bad_csv_line_fails_the_job(spark, tmp_dir):
+    # A deliberately corrupted line, made up for the test.
     spark.createDataFrame([("a,notanumber,1.0,1",)], "value string").write.text(f"{tmp_dir}/bad")
     with pytest.raises(Exception):
         files.csv_reading_scan(spark, f"{tmp_dir}/bad").collect()
