@@ -20,6 +20,10 @@ def test_distinct_estimate_within_two_percent(spark, sf01):
     assert got.tokens == sum(exact.values())
     small = text.approx_distinct_words(spark, sf01, k=2048).first()
     assert abs(small.distinct_words - len(exact)) <= 0.12 * len(exact)
+    lines = spark.read.parquet(f"{sf01}/text_lines.parquet").repartition(9)
+    merged = words.approx_distinct_words(lines, k=2048, merge_groups=3).first()
+    flat = words.approx_distinct_words(lines, k=2048, merge_groups=1).first()
+    assert merged == flat
 
 
 def test_frequent_words_bounds(spark, sf01):
