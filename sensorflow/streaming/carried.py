@@ -32,6 +32,16 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def _prune(spark: SparkSession, root: str, made: list[int], keep_from: int) -> None:
+    """Delete state versions this run wrote that are older than
+    ``keep_from``; versions from earlier runs are left alone."""
+    jvm = spark.sparkContext._jvm
+    for v in [v for v in made if v < keep_from]:
+        path = jvm.org.apache.hadoop.fs.Path(batch_folder(root, v))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        made.remove(v)
+
+
 def _combine(kind: str, local: Column, prior: Column) -> Column:
     if kind == "sum":
         return F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))
@@ -90,6 +100,7 @@ def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: lis
     """
     spark = stream.sparkSession
     rows_root, state_root = f"{out.path}/rows", f"{out.path}/state"
+    made: list[int] = []
 
     def land(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in _versions(spark, state_root) if v < batch_id]
@@ -99,6 +110,9 @@ def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: lis
             rows = finish(rows)
         rows.write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
         state.write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        made.append(batch_id)
+        # A replayed batch reads the version before it, so keep the last two.
+        _prune(spark, state_root, made, batch_id - 1)
 
     await_done(start_batches(stream, land, out.checkpoint))
     if not _versions(spark, rows_root):
@@ -120,6 +134,7 @@ def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str,
 
     spark = stream.sparkSession
     rows_root, state_root = f"{out.path}/rows", f"{out.path}/state"
+    made: list[int] = []
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields if f.name in keys)
     state_schema = f"{key_schema}, n bigint, tail array<struct<pos:bigint,v:double>>"
 
@@ -144,6 +159,8 @@ def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str,
                     .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), F.col("_v").alias("v"))))
                          .alias("tail")))
         tail.select(*keys, "n", "tail").write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        made.append(batch_id)
+        _prune(spark, state_root, made, batch_id - 1)
 
     await_done(start_batches(stream, land, out.checkpoint))
     if not _versions(spark, rows_root):
