@@ -26,6 +26,9 @@ SHINGLE_WORDS = 5
 COORDINATES = 32
 # Coordinates that must agree.  Of pairs at similarity 0.75, 3 in 100,000 agree in fewer.
 MATCHES = 13
+# Documents that are still apart are held against each other by one byte of each of more coordinates.
+FINE_COORDINATES = 512
+FINE_MATCHES = 343  # agreements below which 2 in 100,000 pairs at similarity 0.75 fall
 BLOCK = 1000  # documents of a list that are held against each other at once
 
 
@@ -51,6 +54,13 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def min_hashes(keys: np.ndarray, starts: np.ndarray, count: int, seed: int) -> Iterator[np.ndarray]:
+    """For each coordinate, the least 32-bit hash of each set; the sets begin at ``starts``."""
+    rng = np.random.Generator(np.random.PCG64(seed))
+    for a, b in rng.integers(1, 2**63, (count, 2), dtype=np.uint64):
+        yield np.minimum.reduceat((keys * (a | np.uint64(1)) + b) >> np.uint64(32), starts)
+
+
 def signatures(texts: list[bytes]) -> dict:
     """Set sizes, 128-bit sums that name the sets, and MinHash signatures."""
     sets = shingle_sets(texts)
@@ -63,10 +73,8 @@ def signatures(texts: list[bytes]) -> dict:
         starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
         name[0, full] = np.add.reduceat(keys, starts)
         name[1, full] = np.add.reduceat(mix(keys + BASE), starts)
-        rng = np.random.Generator(np.random.PCG64(3))
-        for c, (a, b) in enumerate(rng.integers(1, 2**63, (COORDINATES, 2), dtype=np.uint64)):
-            hashed = (keys * (a | np.uint64(1)) + b) >> np.uint64(32)
-            out[full, c] = np.minimum.reduceat(hashed, starts).astype(np.uint32).view(np.int32)
+        for c, least in enumerate(min_hashes(keys, starts, COORDINATES, 3)):
+            out[full, c] = least.astype(np.uint32).view(np.int32)
     return {"n_shingles": sizes, "set_a": name[0].view(np.int64), "set_b": name[1].view(np.int64),
             "signature": pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES), pa.array(out.ravel()))}
 
@@ -119,9 +127,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def apart(lists: DataFrame) -> DataFrame:
-    """Pairs of documents from different groups that meet in a list and agree in ``MATCHES`` coordinates.
+    """Pairs of documents from different groups that meet in a list and agree in ``FINE_MATCHES`` bytes.
 
-    ``lists`` has ``place``, ``doc``, ``root`` and ``signature``.  Documents of
+    ``lists`` has ``place``, ``doc``, ``root``, ``places`` (all lists of the
+    document) and ``fine``.  Each pair comes from the first list that both
+    share.  Documents of
     a group that fills whole blocks of a list get blocks of their own, which
     are not held against each other; all others share mixed blocks.
     """
@@ -137,10 +147,10 @@ def apart(lists: DataFrame) -> DataFrame:
     # All blocks but those of the same wide group.
     others = F.filter(F.sequence(F.lit(1), F.size("blocks")),
                       lambda i: ~(F.col("group.wide") & (F.element_at("blocks", i)["group"] == F.col("group"))))
-    met = own.select("place", "doc", "root", "signature", "mine", F.explode(others).alias("other"))
+    met = own.select("place", "doc", "root", "places", "fine", "mine", F.explode(others).alias("other"))
     groups = (met.groupBy("place", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-              .agg(F.collect_list(F.struct("doc", "root", "signature", (F.col("mine") <= F.col("other")).alias("first"))).alias("docs"))
-              .where(F.size("docs") > 1).select("i", "j", "docs"))
+              .agg(F.collect_list(F.struct("doc", "root", "places", "fine", (F.col("mine") <= F.col("other")).alias("first"))).alias("docs"))
+              .where(F.size("docs") > 1).select("place", "i", "j", "docs"))
     kind = lists.schema["doc"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +158,13 @@ def apart(lists: DataFrame) -> DataFrame:
             docs = batch.column("docs")
             flat, bounds = docs.flatten(), docs.offsets.to_numpy() - docs.offsets[0].as_py()
             ids, roots = flat.field("doc").to_numpy(), flat.field("root").to_numpy()
-            signs = flat.field("signature").flatten().to_numpy().reshape(-1, COORDINATES)
+            signs = np.frombuffer(b"".join(flat.field("fine").to_pylist()), np.uint8).reshape(-1, FINE_COORDINATES)
+            own = flat.field("places")
+            places = np.zeros((len(flat), COORDINATES), np.int64)
+            sizes = np.diff(own.offsets.to_numpy())
+            row = np.repeat(np.arange(len(flat)), sizes)
+            places[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = own.flatten().to_numpy()
+            place = batch.column("place").to_numpy()
             first = flat.field("first").to_numpy(zero_copy_only=False)
             same = (batch.column("i").to_numpy() == batch.column("j").to_numpy())
             left, right = [], []
@@ -156,8 +172,11 @@ def apart(lists: DataFrame) -> DataFrame:
                 at = np.arange(bounds[k], bounds[k + 1])
                 a, b = (at, at) if same[k] else (at[first[at]], at[~first[at]])
                 for x in a:
-                    agree = (signs[b] == signs[x]).sum(axis=1)
-                    y = b[(agree >= MATCHES) & (roots[b] != roots[x]) & ((ids[b] < ids[x]) | (not same[k]))]
+                    y = b[(roots[b] != roots[x]) & ((ids[b] < ids[x]) | (not same[k]))]
+                    y = y[np.count_nonzero(signs[y] == signs[x], axis=1) >= FINE_MATCHES]
+                    # Lists are in order, so the first that both have is the least.
+                    earlier = places[x][places[x] < place[k]]
+                    y = y[~np.isin(places[y], earlier[earlier != 0]).any(axis=1)]
                     left.append(np.full(len(y), ids[x]))
                     right.append(ids[y])
             if left:
@@ -204,7 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     placed = lists.join(roots, lists["doc"] == roots["node"], "left").select("place", "doc", F.coalesce("root", "doc").alias("root"))
     placed = stored(placed, "placed")
     mixed = placed.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_lists = placed.join(mixed, "place", "left_semi").join(reps, "doc")
+    own_lists = lists.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    open_lists = placed.join(mixed, "place", "left_semi").join(own_lists, "doc").join(sets.select(F.col("doc_id").alias("doc"), "fine"), "doc")
     more = confirmed(apart(stored(open_lists, "open-lists")), sets, percent)
     found = components(links.union(more), "components")
 
@@ -215,13 +235,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
 
 def with_sets(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and the sorted shingle hashes of each text as bytes."""
+    """``doc_id``, the sorted shingle hashes of each text as bytes, and its finer signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column("text").to_pylist()
             for a, b in slices(text):
-                sets = [s.tobytes() for s in shingle_sets(text[a:b])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles binary")
+                sets = shingle_sets(text[a:b])
+                fine = np.zeros((b - a, FINE_COORDINATES), np.uint8)
+                full = np.flatnonzero([len(s) for s in sets])
+                if len(full):
+                    starts = np.cumsum([0, *(len(sets[i]) for i in full[:-1])])
+                    for c, least in enumerate(min_hashes(np.concatenate([sets[i] for i in full]), starts, FINE_COORDINATES, 4)):
+                        fine[full, c] = least
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([f.tobytes() for f in fine], pa.binary())],
+                                                 ["doc_id", "shingles", "fine"])
+
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles binary, fine binary")
