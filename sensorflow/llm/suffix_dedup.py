@@ -27,7 +27,7 @@ from sensorflow.llm.text_scan import RangeHash, slices, stored
 
 GRAM = 32
 BUCKET_BYTES = 2 << 20  # text that is sorted at once, but for a single larger anchor
-WIDE = 1000  # different segments of an anchor beyond which its bucket is split by whole windows
+WIDE = 20_000  # different segments of an anchor, some 5 MB, beyond which its bucket is split by whole windows
 
 #: A perfect difference set: every number from 0 to 30 is the difference of two of these modulo 31.
 COVER = (1, 5, 11, 24, 25, 27)
