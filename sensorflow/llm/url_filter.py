@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WEIGHTS = 1024
+WEIGHTS = 4096
 GRAM = 4  # characters in an n-gram
-STEPS = 12
-RATE = 4.0
+STEPS = 20
+RATE = 8.0
 DECAY = 0.002
 
 #: Invented URLs with 1 for those to block; the model learns from these alone.
@@ -38,6 +38,11 @@ LABELLED_URLS = [
     ("https://school.example.net/en/4417", 0), ("http://blog.thereading.example.com/en/31330.html", 0),
     ("https://music.example.org/fr/8210/", 0), ("http://history.example.net/de/21568?utm_source=feed", 0),
     ("https://m.station.example.com/es/7470", 0), ("http://nature.example.org/en/3862/", 0),
+    # Ordinary paths under unwanted hosts: the host has to tell.
+    ("https://blog.casino-bonus.example.net/fr/29224/", 1), ("http://casino-win.example.org/en/512.html", 1),
+    ("https://www.adult-x.example.com/en/11130", 1), ("http://adult-cams.example.net/es/78?page=2&ref=x", 1),
+    ("http://spam-farm.example.net/de/33767/", 1), ("https://m.spam-offers.example.com/en/9#top", 1),
+    ("https://free-bets.example.org/en/4?utm_source=feed", 1), ("http://cheap-pills.example.net/fr/620", 1),
 ]
 
 #: Host (with all its subdomains), beginning of the path, verdict.
@@ -67,7 +72,8 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def grams(host: Column, path: Column) -> Column:
     """Places of the n-grams among the weights, from 0, each place once."""
-    text = F.concat(F.lit("^"), host, F.lit("|"), F.lower(path), F.lit("$"))
+    # Numbers in a URL say nothing: all look alike.
+    text = F.regexp_replace(F.concat(F.lit("^"), host, F.lit("|"), F.lower(path), F.lit("$")), "[0-9]+", "0")
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (GRAM - 1), F.lit(1)))
     return F.array_distinct(F.transform(starts, lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(GRAM))), F.lit(WEIGHTS)).cast("int")))
 
@@ -99,7 +105,7 @@ def train(spark: SparkSession, labelled: list[tuple[str, int]]) -> list[float]:
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], labelled: list[tuple[str, int]] | None = None,
-               id_col: str = "page_id", url_col: str = "url", threshold: float = 0.5) -> DataFrame:
+               id_col: str = "page_id", url_col: str = "url", threshold: float = 0.8) -> DataFrame:
     """Verdict ``allow`` or ``block`` of every URL.
 
     The longest rule whose host and path begin the URL decides; else the model

@@ -88,3 +88,14 @@ def best_matches(rows: list[tuple[int, list | None]], every: int, k: int = 5) ->
             scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
             out |= {(q, r, i, -s) for r, (s, i) in enumerate(scores[:k], 1)}
     return out
+
+
+def best_fit(lengths: list[int], size: int) -> int:
+    """Sequences that best fit decreasing needs, one piece at a time."""
+    rooms: list[int] = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= n]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else size) - n)
+    return len(rooms)
