@@ -71,8 +71,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     """
     lead = bucket_order if bucket_order is not None else F.col(order[0])
     bcol = "_bkt"
-    base = with_order_bucket(df, lead, bcol, buckets, source=bucket_source)
-    part = keys + [bcol]
+    # The keys travel as a struct, which is never null: rows without a key are
+    # a group like any other, in the join below too.
+    base = with_order_bucket(df, lead, bcol, buckets, source=bucket_source).withColumn("_key", F.struct(*keys))
+    part = ["_key", bcol]
     w_local = Window.partitionBy(*part).orderBy(*_as_cols(order))
     w_all = w_local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -91,7 +93,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     # Bucket totals: a partial (map-side) aggregate, so only one row per
     # (key, bucket) and map task crosses the network.
     summary = base.groupBy(*part).agg(*totals)
-    w_prefix = Window.partitionBy(*keys).orderBy(bcol)
+    w_prefix = Window.partitionBy("_key").orderBy(bcol)
     prefix_cols = []
     for i, s in enumerate(specs):
         if s.kind == "prev":
@@ -101,8 +103,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
         prefix_cols.append(pc.alias(f"_p{i}"))
     summary = summary.select(*part, *prefix_cols)
 
-    joined = local.join(summary, on=part, how="inner")
-    out = joined
+    out = local.join(summary, on=part)
     for i, s in enumerate(specs):
         lc, pc = F.col(f"_l{i}"), F.col(f"_p{i}")
         if s.kind == "sum":
@@ -114,7 +115,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
         else:
             val = F.when(F.col("_lrn") > 1, lc).otherwise(pc)
         out = out.withColumn(s.name, val)
-    drop = [bcol, "_lrn"] + [f"_l{i}" for i in range(len(specs))] + [f"_p{i}" for i in range(len(specs))]
+    drop = ["_key", bcol, "_lrn"] + [f"_l{i}" for i in range(len(specs))] + [f"_p{i}" for i in range(len(specs))]
     return out.drop(*drop)
 
 

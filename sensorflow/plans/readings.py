@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.hashing import register_hash_function
 from sensorflow.operators import alerts, rolling, routing, windows
+from sensorflow.session import scratch_path
 from sensorflow.sources.tables import reading_log, valid_readings
 
 KEY = ["sensor_id"]
@@ -108,13 +109,12 @@ FROM reading_log WHERE {VALID}
 def side_output_high_low(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route readings above 30 to ``main`` and the rest to ``lowTemp``.
 
-    With ``out_dir`` both outputs are written in one pass over the input, one
-    folder each, and the result is read back from them.
+    Both outputs are written to ``out_dir`` (by default a new folder) in one
+    pass over the input, one folder each, and read back from there.
     """
     df = _valid(spark, data_dir).select("seq", "sensor_id", "ts", "temp")
     tagged = df.withColumn("branch", routing.side_output_tag("temp", 30.0, "lowTemp"))
-    if out_dir is None:
-        return tagged
+    out_dir = out_dir or scratch_path(spark, "side-outputs")
     routing.write_side_outputs(tagged, out_dir)
     return spark.read.parquet(out_dir).select("seq", "sensor_id", "ts", "temp", "branch")
 

@@ -61,7 +61,8 @@ def latest_temp_to_kv(spark: SparkSession, data_dir: str, hash_name: str = "sens
     store = store or kv.FileHashStore(scratch_path(spark, "kv"))
     rows = kv.latest_temp_hash(valid_readings(reading_log(spark, data_dir)))
     kv.write_hash(rows, hash_name, "field", "value", "ord", store=store)
-    return store.read(spark, hash_name)
+    # A store that can only be written to has nothing to read back from.
+    return store.read(spark, hash_name) if hasattr(store, "read") else rows.select("field", "value")
 
 
 INDEX_READING_DOCUMENTS_SQL = f"""
@@ -79,6 +80,8 @@ def index_reading_documents(spark: SparkSession, data_dir: str, index: str = "se
     docs = index_sink.reading_documents(valid_readings(reading_log(spark, data_dir)))
     fields = ["seq", "id", "temp", "ts"]
     index_sink.write_documents(docs, index, "doc_id", fields, store=store)
+    if not hasattr(store, "read"):
+        return docs.select("seq", "doc_id", "id", "temp", "ts")
     got = store.read(spark, index, "seq BIGINT, id STRING, temp STRING, ts STRING")
     return got.select("seq", F.col("_id").alias("doc_id"), "id", "temp", "ts")
 

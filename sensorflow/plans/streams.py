@@ -19,11 +19,11 @@ from sensorflow.plans import topic as topic_jobs
 from sensorflow.session import ensure_state_store, ship_package
 from sensorflow.sources.tables import READING_LOG_SCHEMA, is_valid_reading, stream_table
 from sensorflow.sources.text import line_table_stream
-from sensorflow.sources.topic import landed_stream
+from sensorflow.sources.topic import kafka_stream, landed_stream
 from sensorflow.streaming.processors import (JumpAlert, OrderedRowsAverage, RunningCount, WallClockRisingAlert,
                                               WallClockTimers)
 from sensorflow.streaming.carried import run_carried
-from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, run_to_files,
+from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, has_batches, run_to_files,
                                          run_until_timers_fire, start_batches)
 
 
@@ -50,8 +50,9 @@ def topic_value_stream(spark: SparkSession, data_dir: str, out: StreamOutput | N
 
 
 def checkpointed_reading_ingest(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """``reading_log`` streamed into a table with checkpoints; every row once."""
+                                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """``reading_log`` streamed into a table with checkpoints; every row once.
+    Each file is committed on its own, so a restart repeats little."""
     return run_to_files(readings_stream(spark, data_dir, max_files_per_trigger), _out(spark, out, "reading_ingest"))
 
 
@@ -155,7 +156,12 @@ def word_count_table_stream(spark: SparkSession, data_dir: str, out: StreamOutpu
         batch.write.mode("overwrite").parquet(batch_folder(o.path, batch_id))
 
     await_done(start_batches(counts, land, o.checkpoint, output_mode="update"))
-    return current_word_counts(spark, o.path)
+    if not has_batches(spark, o.path):
+        return spark.createDataFrame([], "word STRING, n BIGINT")
+    # The table itself has one row per word: the newest counts of all batches.
+    table = f"{o.path}-table"
+    current_word_counts(spark, o.path).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def current_word_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -188,10 +194,8 @@ def ingest_topic(records: DataFrame, out: StreamOutput) -> tuple[str, str]:
 
 
 def _landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """What the micro-batches wrote; an empty table if there was no input."""
+    return spark.read.parquet(path).drop("batch") if has_batches(spark, path) else spark.createDataFrame([], schema)
 
 
 INGESTED_SCHEMA = "msg_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, sensor_id STRING, ts BIGINT, temp DOUBLE"
@@ -199,10 +203,15 @@ REJECT_SCHEMA = "msg_partition INT, msg_offset BIGINT, value STRING"
 
 
 def ingest_topic_readings(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings table after ingesting the whole topic as a stream."""
+                          max_files_per_trigger: int | None = None, brokers: str | None = None,
+                          topic: str = "sensor") -> DataFrame:
+    """The readings table after ingesting the whole topic as a stream.  With
+    ``brokers`` the records come from that live topic, else from its landed
+    table in ``data_dir``; ``out`` says where readings and rejects go."""
     o = _out(spark, out, "ingest_topic")
-    readings_dir, _ = ingest_topic(landed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger), o)
+    records = (kafka_stream(spark, brokers, topic) if brokers
+               else landed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    readings_dir, _ = ingest_topic(records, o)
     return _landed(spark, readings_dir, INGESTED_SCHEMA).select(
         "msg_partition", "msg_offset", "msg_ts", "sensor_id", "ts", "temp")
 

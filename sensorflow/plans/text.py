@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import words
+from sensorflow.session import scratch_path
 from sensorflow.sources.tables import text_lines
 from sensorflow.sources.text import text_scan
 
@@ -28,9 +29,12 @@ FROM (SELECT line_id, toks, unnest(range(0, len(toks))) AS p FROM f)
 WORD_COUNT_FILE_SQL = f"SELECT word, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY word"
 
 
-def word_count_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(word, n)`` over every line of ``text_lines``."""
-    return words.word_count(text_lines(spark, data_dir))
+def word_count_file(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """``(word, n)`` over every line of ``text_lines``, written to
+    ``output_path`` (by default a new folder) and read back."""
+    output_path = output_path or scratch_path(spark, "word-count")
+    words.word_count(text_lines(spark, data_dir)).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def word_count_files(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> DataFrame:

@@ -14,6 +14,7 @@ from sensorflow.functions.parse import split_good_bad
 from sensorflow.functions.text import java_double_text, trimmed_split
 from sensorflow.operators import alerts, windows
 from sensorflow.operators.dedupe import RECORD_ID, drop_replays
+from sensorflow.session import scratch_path
 from sensorflow.sources.topic import landed_batch
 
 ARRIVAL = ["msg_ts", "msg_partition", "msg_offset"]
@@ -62,10 +63,13 @@ def parse_records(records: DataFrame, strict: bool = False, keep: tuple[str, ...
 PARSE_SENSOR_LINES_SQL = f"SELECT msg_partition, msg_offset, sensor_id, ts, temp FROM ({GOOD_SQL})"
 
 
-def parse_sensor_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Readings parsed from distinct records; see :func:`reject_bad_lines`
-    for the rest.  ``strict`` fails the job on the first bad line."""
-    good, _ = parse_records(_records(spark, data_dir), strict=strict)
+def parse_sensor_lines(spark: SparkSession, data_dir: str, strict: bool = False, rejects_dir: str | None = None) -> DataFrame:
+    """Readings parsed from distinct records.  Bad lines go to ``rejects_dir``
+    (by default a new folder) with their raw value; ``strict`` fails the job on
+    the first of them instead."""
+    good, bad = parse_records(_records(spark, data_dir), strict=strict)
+    if not strict:
+        bad.select("msg_partition", "msg_offset", "value").write.parquet(rejects_dir or scratch_path(spark, "rejects"))
     return good.select("msg_partition", "msg_offset", "sensor_id", "ts", "temp")
 
 
@@ -73,12 +77,11 @@ REJECT_BAD_LINES_SQL = f"SELECT msg_partition, msg_offset, value FROM ({PARSED_S
 
 
 def reject_bad_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Distinct records that do not parse, with their raw value.  With
-    ``quarantine_dir`` they are written there as a table and read back."""
+    """Distinct records that do not parse, with their raw value, written to
+    ``quarantine_dir`` (by default a new folder) and read back."""
     _, bad = parse_records(_records(spark, data_dir))
     bad = bad.select("msg_partition", "msg_offset", "value")
-    if quarantine_dir is None:
-        return bad
+    quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
     bad.write.mode("overwrite").parquet(quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 

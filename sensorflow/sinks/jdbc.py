@@ -26,6 +26,18 @@ def merge_latest(table: DataFrame, updates: DataFrame, key: str, value: str, ord
     return merged.select(key, picked.alias(value))
 
 
+def upsert_sql(url: str, table: str, staging: str, key: str, value: str) -> str:
+    """One statement that updates known keys and inserts new ones, in the database's own dialect."""
+    insert = f"INSERT INTO {table} ({key}, {value}) SELECT {key}, {value} FROM {staging}"
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        return f"{insert} ON DUPLICATE KEY UPDATE {value} = VALUES({value})"
+    if url.startswith("jdbc:postgresql:"):
+        return f"{insert} ON CONFLICT ({key}) DO UPDATE SET {value} = EXCLUDED.{value}"
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
+            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+
+
 class JdbcTable:
     """A table in a relational database reached through Spark's JDBC source.
 
@@ -45,10 +57,7 @@ class JdbcTable:
         staging = f"{self.table}_staging"
         latest = latest_per_key(updates, key, value, order).select(key, value)
         latest.write.mode("overwrite").jdbc(self.url, staging, properties=self.props)
-        sql = (f"MERGE INTO {self.table} t USING {staging} s ON t.{key} = s.{key} "
-               f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-               f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
-        self._execute(updates.sparkSession, sql)
+        self._execute(updates.sparkSession, upsert_sql(self.url, self.table, staging, key, value))
 
     def _execute(self, spark: SparkSession, sql: str) -> None:
         jvm = spark.sparkContext._jvm

@@ -116,7 +116,8 @@ def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: lis
 
     await_done(start_batches(stream, land, out.checkpoint))
     if not _versions(spark, rows_root):
-        return None
+        rows, _ = carried_running(spark.createDataFrame([], stream.schema), None, keys, order, specs, state_schema)
+        return finish(rows) if finish is not None else rows
     return spark.read.parquet(rows_root).drop("batch")
 
 
@@ -164,5 +165,6 @@ def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str,
 
     await_done(start_batches(stream, land, out.checkpoint))
     if not _versions(spark, rows_root):
-        return None
+        kept = [f"{f.name} {f.dataType.simpleString()}" for c in (order, *keys) for f in stream.schema.fields if f.name == c]
+        return spark.createDataFrame([], ", ".join([*kept, f"{name} double"]))
     return spark.read.parquet(rows_root).drop("batch")

@@ -58,11 +58,15 @@ def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     return writer.start()
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for an available-now query to finish, then stop it; a failure
-    inside the query is raised here."""
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish, then stop it.  A failure
+    inside the query is raised here, and so is a query that has not finished
+    within ``timeout_s`` seconds: its output would be incomplete."""
     try:
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"the stream has not read all its input within {timeout_s} s")
     finally:
         query.stop()
     err = query.exception()
@@ -70,7 +74,7 @@ def await_done(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def run_to_files(df: DataFrame, out: StreamOutput, fmt: str = "parquet", timeout_s: float = 3600.0) -> DataFrame:
+def run_to_files(df: DataFrame, out: StreamOutput, fmt: str = "parquet", timeout_s: float | None = None) -> DataFrame:
     """Run a stream over all available input into ``out`` and return the
     committed output as a batch DataFrame."""
     await_done(start_file_sink(df, out, fmt), timeout_s)
@@ -82,10 +86,11 @@ def run_until_timers_fire(df: DataFrame, out: StreamOutput, wait_s: float, fmt:
     """Run a stream with wall-clock timers: a micro-batch every second until
     the input is drained and ``wait_s`` more seconds have passed (so timers
     set by the last rows fire), then stop between micro-batches and return
-    the committed output."""
+    the committed output.  Raises if that takes over ``timeout_s`` seconds."""
     import time
 
     query = start_file_sink(df, out, fmt, available_now=False)
+    done = False
     try:
         start = time.monotonic()
         drained_at = None
@@ -97,14 +102,23 @@ def run_until_timers_fire(df: DataFrame, out: StreamOutput, wait_s: float, fmt:
                 drained_at = time.monotonic()
             if drained_at is not None and time.monotonic() - drained_at > wait_s \
                     and not query.status["isTriggerActive"]:
+                done = True
                 break
     finally:
         query.stop()
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+    if not done:
+        raise TimeoutError(f"the stream's timers have not all fired within {timeout_s} s")
     return df.sparkSession.read.format(fmt).load(out.path)
 
 
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """Whether any micro-batch has written a folder under ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
