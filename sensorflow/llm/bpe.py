@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from sensorflow.llm.text_scan import map_texts
 
-CACHE_PIECES = 600_000  # encoded pieces that a worker remembers at most
+CACHE_PIECES = 1_000_000  # encoded pieces that a worker remembers at most
 
 NEVER = np.int64(1) << 40
 
