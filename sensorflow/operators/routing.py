@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -96,6 +98,17 @@ def random_shuffle(df: DataFrame, seed: int, order_col: str = "seq",
     return df.repartition(n, F.xxhash64(F.lit(seed), F.col(order_col)))
 
 
+def start_task_clock(index: int) -> tuple[int, float]:
+    """Setup that notes when a task began."""
+    return index, time.monotonic()
+
+
+def log_task_time(started: tuple[int, float]) -> None:
+    """Teardown that logs how long the task took, on its executor."""
+    index, since = started
+    logging.getLogger("sensorflow").info("task %d took %.1f s", index, time.monotonic() - since)
+
+
 def map_with_task_index(df: DataFrame, keep: list[str], setup: Callable[[int], object] | None = None,
                         teardown: Callable[[object], None] | None = None,
                         index_col: str = "task_index") -> DataFrame:

@@ -8,6 +8,8 @@ temp not NaN), and ids are compared exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,14 @@ UNION ALL SELECT seq, sensor_id, ts, temp FROM reading_log WHERE {VALID}
 
 
 def union_all_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High, low and all branches merged, duplicates kept."""
+    """High, low and all branches merged, duplicates kept.
+
+    Each reading is on its high or low branch and on the one of all readings,
+    so one pass over the input emits it once for each.
+    """
     df = _valid(spark, data_dir).select("seq", "sensor_id", "ts", "temp")
-    b = routing.split_branches(df, "temp", 30.0)
-    return routing.union_all(b["high"], b["low"], b["all"])
+    branches = F.array(routing.high_low_tag("temp", 30.0), F.lit("all"))
+    return df.withColumn("branch", F.explode(branches)).drop("branch")
 
 
 HIGH_LOW_SPLIT_CONNECT_SQL = f"""
@@ -90,14 +96,11 @@ FROM reading_log WHERE {VALID}
 
 def high_low_split_connect(spark: SparkSession, data_dir: str) -> DataFrame:
     """High rows become ``(id, temp, 'high temp warning')``, low rows
-    ``(id, 'temp normal')``; merged into one status stream."""
-    df = _valid(spark, data_dir).select("seq", "sensor_id", "temp")
-    b = routing.split_branches(df, "temp", 30.0)
-    merged = routing.connect_map(
-        b["high"], b["low"],
-        lambda h: h.select("seq", "sensor_id", "temp", F.lit("high temp warning").alias("status")),
-        lambda lo: lo.select("seq", "sensor_id", F.lit("temp normal").alias("status")))
-    return merged.select("seq", "sensor_id", "temp", "status")
+    ``(id, 'temp normal')``; one status stream from one pass over the input."""
+    high = F.col("temp") > 30.0
+    return _valid(spark, data_dir).select(
+        "seq", "sensor_id", F.when(high, F.col("temp")).alias("temp"),
+        F.when(high, "high temp warning").otherwise("temp normal").alias("status"))
 
 
 SIDE_OUTPUT_HIGH_LOW_SQL = f"""
@@ -119,9 +122,14 @@ def side_output_high_low(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out_dir).select("seq", "sensor_id", "ts", "temp", "branch")
 
 
-def task_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the index of the task that handled it."""
-    return routing.map_with_task_index(reading_log(spark, data_dir), ["seq", "sensor_id"])
+def task_index_map(spark: SparkSession, data_dir: str, setup: Callable[[int], object] = routing.start_task_clock,
+                   teardown: Callable[[object], None] = routing.log_task_time) -> DataFrame:
+    """Every reading with the index of the task that handled it.
+
+    Each task runs ``setup`` before its first row and ``teardown`` after its
+    last, also when it fails; by default they log the task's time.
+    """
+    return routing.map_with_task_index(reading_log(spark, data_dir), ["seq", "sensor_id"], setup, teardown)
 
 
 SHUFFLE_READINGS_SQL = "SELECT * FROM reading_log"

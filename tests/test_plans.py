@@ -36,3 +36,8 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     assert "ReadSchema: struct<sensor_id:string>" in plan
     plan = executed_plan(readings.tumbling_15s_min(spark, sf01))
     assert "arrival_ts" not in plan and "PushedFilters: [IsNotNull(sensor_id)" in plan
+
+
+@pytest.mark.parametrize("job", [readings.union_all_branches, readings.high_low_split_connect])
+def test_branches_share_one_scan(spark, sf01, job):
+    assert executed_plan(job(spark, sf01)).count("FileScan") == 1
