@@ -62,8 +62,7 @@ def late_audit(df: DataFrame, order: str = "seq", ts: str = "ts", delay: int = 1
 
 
 def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts", value: str = "temp",
-                 interval: int = 10_000, buckets: int | None = None,
-                 long_run_rises: int | None = 1_000_000) -> DataFrame:
+                 interval: int = 10_000, buckets: int | None = None) -> DataFrame:
     """Alert when a rise is not followed by a fall within ``interval``.
 
     Per key, in ``order`` (event time first): a strict rise with no pending
@@ -82,9 +81,9 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
        chain their deadlines in one pass per partition (``mapInPandas`` over
        ``(key, run)``-clustered rows).
 
-    A run with more than ``long_run_rises`` rises is never handed to one
-    task: its chain is found by :func:`_chain_by_doubling` instead (``None``
-    sends every run there, ``0`` as well).
+    The pass holds one deadline at a time, however long a run is.  Every rise
+    of a run is above the one before, so values of two decimals bound a run's
+    length by their range: about 115,000 rises from -999 to 150.
     """
     d = running(df, keys, order, [Running("_prev", "prev", F.col(value))], buckets=buckets,
                 bucket_order=F.col(ts))
@@ -101,34 +100,9 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
     grouped = runs.select(*keys, group_run.alias("_grp"), ts, *rest, "_fall")
     key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["alert_ts bigint"])
-    long_runs = None
-    check_runs = long_run_rises is not None and long_run_rises > 0
-    if check_runs:
-        # A run can only be long where a key has that many rows: a cheap
-        # partial aggregate over the input rules it out in the common case.
-        biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-        check_runs = biggest > long_run_rises
-    if check_runs:
-        sizes = grouped.where(~F.col("_fall")).groupBy(*keys, "_grp").agg(F.count(F.lit(1)).alias("_m"))
-        long_runs = sizes.where(F.col("_m") > long_run_rises).select(*keys, "_grp")
-        # One pass finds the runs too long for one task (usually none).
-        if long_runs.limit(1).count() == 0:
-            long_runs = None
-    if long_run_rises is not None and long_run_rises > 0 and long_runs is None:
-        short = grouped
-        doubled = None
-    else:
-        if long_runs is None:
-            short, long_ = None, grouped
-        else:
-            short = grouped.join(long_runs, on=keys + ["_grp"], how="left_anti")
-            long_ = grouped.join(long_runs, on=keys + ["_grp"], how="left_semi")
-        doubled = _chain_by_doubling(long_, keys, ts, rest, interval, buckets, df)
-        if short is None:
-            return doubled
-    clustered = (short.repartition(*keys, "_grp")
-                      .sortWithinPartitions(*keys, "_grp", ts, *rest)
-                      .select(*keys, "_grp", ts, "_fall"))
+    clustered = (grouped.repartition(*keys, "_grp")
+                        .sortWithinPartitions(*keys, "_grp", ts, *rest)
+                        .select(*keys, "_grp", ts, "_fall"))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out_keys, out_ts = [], []
@@ -165,68 +139,7 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
             yield _frame(keys, out_keys, out_ts)
 
     ship_package(df.sparkSession)
-    passed = clustered.mapInPandas(chain, schema)
-    return passed if doubled is None else passed.unionByName(doubled)
-
-
-def _chain_by_doubling(grouped: DataFrame, keys: list[str], ts: str, rest: list[str], interval: int,
-                       buckets: int | None, source: DataFrame) -> DataFrame:
-    """Deadline chains of ``(key, run)`` groups without a per-group task.
-
-    Every rise gets its successor, the first rise of its run at or after its
-    ts plus the interval (a forward as-of lookup: probes and rises sorted
-    together, then a running minimum in reverse order).  The chain is the
-    path of successors from the run's first rise; it is marked by pointer
-    doubling: successors of successors for 2, 4, 8, ... steps, then the path
-    is expanded from the top level down, one join per level.  Each level is
-    written to the shared work folder, so the plan stays flat.  A chain
-    deadline fires unless the fall that closes the run comes before it.
-    """
-    from sensorflow.operators.scan import position
-    from sensorflow.session import scratch_path
-
-    spark = grouped.sparkSession
-    g = keys + ["_grp"]
-    closes = grouped.where(F.col("_fall")).select(*g, F.col(ts).alias("_close"))
-    rises = position(grouped.where(~F.col("_fall")).select(*g, ts, *rest), g, [ts, *rest], name="_i",
-                     buckets=buckets, bucket_order=F.col(ts))
-    rises = rises.select(*g, "_i", ts)
-    probes = rises.select(*g, (F.col(ts) + F.lit(interval)).alias("_t"), F.lit(0).alias("_k"),
-                          F.col("_i").alias("_from"), F.lit(None).cast("bigint").alias("_idx"))
-    points = rises.select(*g, F.col(ts).alias("_t"), F.lit(1).alias("_k"),
-                          F.lit(None).cast("bigint").alias("_from"), F.col("_i").alias("_idx"))
-    both = probes.unionByName(points).select(
-        *g, "_from", "_idx", (-F.col("_t")).alias("_nt"), (-F.col("_k")).alias("_nk"),
-        (-F.coalesce(F.col("_from"), F.col("_idx"))).alias("_ntb"))
-    ahead = running(both, g, ["_nt", "_nk", "_ntb"], [Running("_succ", "min", F.col("_idx"))],
-                    buckets=buckets, bucket_order=F.col("_nt"))
-
-    root = scratch_path(spark, "rise_chain")
-
-    def land(frame: DataFrame, name: str) -> DataFrame:
-        path = f"{root}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    level = land(ahead.where(F.col("_from").isNotNull()).select(*g, F.col("_from").alias("_i"),
-                                                                 F.col("_succ").alias("_j")), "jump-0")
-    longest = rises.agg(F.max("_i")).first()[0] or 1
-    levels = [level]
-    while 2 ** (len(levels) - 1) < longest:
-        a, b = level.alias("a"), level.alias("b")
-        cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in g] + [F.col("a._j") == F.col("b._i")]
-        level = land(a.join(b, on=cond, how="left").select(*[F.col(f"a.{c}") for c in g], F.col("a._i"),
-                                                             F.col("b._j").alias("_j")), f"jump-{len(levels)}")
-        levels.append(level)
-    path = land(rises.where(F.col("_i") == 1).select(*g, "_i"), "path-top")
-    for k in range(len(levels) - 1, -1, -1):
-        step = (path.join(levels[k], on=g + ["_i"]).where(F.col("_j").isNotNull())
-                    .select(*g, F.col("_j").alias("_i")))
-        path = land(path.unionByName(step).distinct(), f"path-{k}")
-    deadlines = (path.join(rises, on=g + ["_i"]).join(closes, on=g, how="left")
-                     .select(*keys, (F.col(ts) + F.lit(interval)).alias("alert_ts"), "_close"))
-    fired = deadlines.where(F.col("_close").isNull() | (F.col("_close") >= F.col("alert_ts")))
-    return fired.select(*keys, "alert_ts")
+    return clustered.mapInPandas(chain, schema)
 
 
 def _frame(keys: list[str], key_rows: list[tuple], times: list[int]) -> pd.DataFrame:

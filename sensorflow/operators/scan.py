@@ -69,6 +69,19 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     ``bucket_source`` when given (an upstream table with the same column),
     which avoids running an expensive ``df`` once more just for the sketch.
     """
+    return continued(df, keys, order, specs, None, buckets, bucket_order, bucket_source)[0]
+
+
+def continued(df: DataFrame, keys: list[str], order: list[str], specs: list[Running], prior: DataFrame | None,
+              buckets: int | None = None, bucket_order: Column | None = None,
+              bucket_source: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`running` continued from the totals of earlier rows.
+
+    ``prior`` has one row per key with the total ``_s<i>`` of each spec.  It
+    enters the summary as the bucket before all others, so the rows still join
+    on ``(key, bucket)`` alone.  Returns the rows, and the totals including
+    them in the form of ``prior``.
+    """
     lead = bucket_order if bucket_order is not None else F.col(order[0])
     bcol = "_bkt"
     # The keys travel as a struct, which is never null: rows without a key are
@@ -93,6 +106,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     # Bucket totals: a partial (map-side) aggregate, so only one row per
     # (key, bucket) and map task crosses the network.
     summary = base.groupBy(*part).agg(*totals)
+    if prior is not None:
+        summary = summary.unionByName(prior.select(
+            F.struct(*keys).alias("_key"), F.lit(-1).alias(bcol), *[F.col(f"_s{i}").alias(f"_t{i}") for i in range(len(specs))]))
+    after = summary.groupBy("_key").agg(*[
+        (F.max_by(f"_t{i}", bcol) if s.kind == "prev" else _agg(s.kind, F.col(f"_t{i}"))).alias(f"_s{i}")
+        for i, s in enumerate(specs)]).select("_key.*", *[f"_s{i}" for i in range(len(specs))])
     w_prefix = Window.partitionBy("_key").orderBy(bcol)
     prefix_cols = []
     for i, s in enumerate(specs):
@@ -116,7 +135,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
             val = F.when(F.col("_lrn") > 1, lc).otherwise(pc)
         out = out.withColumn(s.name, val)
     drop = ["_key", bcol, "_lrn"] + [f"_l{i}" for i in range(len(specs))] + [f"_p{i}" for i in range(len(specs))]
-    return out.drop(*drop)
+    return out.drop(*drop), after
 
 
 def position(df: DataFrame, keys: list[str], order: list[str], name: str = "pos",

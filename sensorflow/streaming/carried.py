@@ -2,18 +2,18 @@
 
 Each micro-batch is processed with the batch scan of
 :mod:`sensorflow.operators.scan` (which splits a hot key over many tasks),
-and the per-key state from earlier batches (running totals, last values) is
-a small table joined in.  State and output are written to folders named by
+and the per-key state from earlier batches (running totals, last values)
+enters that scan as its first bucket.  State and output are written to folders named by
 the micro-batch id and rewritten whole if a batch is replayed, so a restart
 from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import Running, running
+from sensorflow.operators.scan import Running, continued, running, trailing
 from sensorflow.streaming.runner import StreamOutput, await_done, batch_folder, start_batches
 
 
@@ -42,59 +42,17 @@ def _prune(spark: SparkSession, root: str, made: list[int], keep_from: int) -> N
         made.remove(v)
 
 
-def _combine(kind: str, local: Column, prior: Column) -> Column:
-    if kind == "sum":
-        return F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))
-    if kind == "min":
-        return F.least(local, prior)
-    return F.greatest(local, prior)
-
-
-def carried_running(batch: DataFrame, prior: DataFrame | None, keys: list[str], order: list[str],
-                    specs: list[Running], state_schema: str) -> tuple[DataFrame, DataFrame]:
-    """Running aggregates of one micro-batch continued from ``prior`` state.
-
-    Returns ``(rows, state)``: the batch's rows with the aggregates, and the
-    state after the batch (one row per key: ``_s<i>`` per spec).
-    """
-    spark = batch.sparkSession
-    if prior is None:
-        prior = spark.createDataFrame([], state_schema)
-    first = Running("_first", "sum", F.lit(1).cast("bigint"))
-    local = running(batch, keys, order, specs + [first])
-    totals = []
-    for i, s in enumerate(specs):
-        if s.kind == "prev":
-            totals.append(F.max_by(s.expr, F.struct(*[F.col(c) for c in order])).alias(f"_b{i}"))
-        else:
-            totals.append({"sum": F.sum, "min": F.min, "max": F.max}[s.kind](s.expr).alias(f"_b{i}"))
-    batch_state = batch.groupBy(*keys).agg(*totals)
-
-    rows = local.join(prior, on=keys, how="left")
-    for i, s in enumerate(specs):
-        if s.kind == "prev":
-            val = F.when(F.col("_first") == 1, F.col(f"_s{i}")).otherwise(F.col(s.name))
-        else:
-            val = _combine(s.kind, F.col(s.name), F.col(f"_s{i}"))
-        rows = rows.withColumn(s.name, val)
-    rows = rows.drop("_first", *[f"_s{i}" for i in range(len(specs))])
-
-    merged = prior.join(batch_state, on=keys, how="full_outer")
-    state_cols = []
-    for i, s in enumerate(specs):
-        if s.kind == "prev":
-            v = F.coalesce(F.col(f"_b{i}"), F.col(f"_s{i}"))
-        else:
-            v = _combine(s.kind, F.col(f"_b{i}"), F.col(f"_s{i}")) if s.kind != "sum" else \
-                F.coalesce(F.col(f"_b{i}"), F.lit(0)) + F.coalesce(F.col(f"_s{i}"), F.lit(0))
-        state_cols.append(v.alias(f"_s{i}"))
-    return rows, merged.select(*keys, *state_cols)
+def _saved(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """The state before a micro-batch; empty before the first."""
+    earlier = [v for v in _versions(spark, root) if v < batch_id]
+    return spark.read.schema(schema).parquet(batch_folder(root, earlier[-1])) if earlier else spark.createDataFrame([], schema)
 
 
 def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: list[Running],
                 state_schema: str, out: StreamOutput, finish=None) -> DataFrame:
-    """Run ``stream`` through :func:`carried_running` to the end of its input.
+    """Add running aggregates to all rows of ``stream``, to the end of its input.
 
+    ``state_schema`` names the keys and a total ``_s<i>`` for each spec.
     ``finish(rows)`` shapes each batch's rows before they are written (for
     example, to keep only alerts).  Returns the committed output.
     """
@@ -103,20 +61,22 @@ def run_carried(stream: DataFrame, keys: list[str], order: list[str], specs: lis
     made: list[int] = []
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, state_root) if v < batch_id]
-        prior = spark.read.schema(state_schema).parquet(batch_folder(state_root, earlier[-1])) if earlier else None
-        rows, state = carried_running(batch, prior, keys, order, specs, state_schema)
-        if finish is not None:
-            rows = finish(rows)
-        rows.write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
-        state.write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        batch = batch.persist()
+        try:
+            rows, state = continued(batch, keys, order, specs, _saved(spark, state_root, batch_id, state_schema))
+            if finish is not None:
+                rows = finish(rows)
+            rows.write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
+            state.write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        finally:
+            batch.unpersist()
         made.append(batch_id)
         # A replayed batch reads the version before it, so keep the last two.
         _prune(spark, state_root, made, batch_id - 1)
 
     await_done(start_batches(stream, land, out.checkpoint))
     if not _versions(spark, rows_root):
-        rows, _ = carried_running(spark.createDataFrame([], stream.schema), None, keys, order, specs, state_schema)
+        rows = running(spark.createDataFrame([], stream.schema), keys, order, specs)
         return finish(rows) if finish is not None else rows
     return spark.read.parquet(rows_root).drop("batch")
 
@@ -131,8 +91,6 @@ def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str,
     micro-batches see their earlier rows.  Positions come from the skew-safe
     scan and frames from the blocked trailing window.
     """
-    from sensorflow.operators.scan import position, trailing
-
     spark = stream.sparkSession
     rows_root, state_root = f"{out.path}/rows", f"{out.path}/state"
     made: list[int] = []
@@ -140,26 +98,26 @@ def run_count_window(stream: DataFrame, keys: list[str], order: str, value: str,
     state_schema = f"{key_schema}, n bigint, tail array<struct<pos:bigint,v:double>>"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, state_root) if v < batch_id]
-        prior = (spark.read.schema(state_schema).parquet(batch_folder(state_root, earlier[-1])) if earlier
-                 else spark.createDataFrame([], state_schema))
-        local = position(batch.select(*keys, order, F.col(value).alias("_v")), keys, [order], name="_lp")
-        fresh = (local.join(prior.select(*keys, "n"), on=keys, how="left")
-                      .select(*keys, order, (F.coalesce(F.col("n"), F.lit(0)) + F.col("_lp")).alias("_pos"),
-                              "_v", F.lit(False).alias("_ctx")))
-        context = (prior.select(*keys, F.explode("tail").alias("t"))
-                        .select(*keys, F.lit(None).cast("bigint").alias(order), F.col("t.pos").alias("_pos"),
-                                F.col("t.v").alias("_v"), F.lit(True).alias("_ctx")))
-        both = fresh.unionByName(context)
-        framed = trailing(both, keys, "_pos", size, {name: (agg, F.col("_v"))}, block_rows=block_rows)
-        framed.where(~F.col("_ctx") & (F.col("_pos") % slide == 0)).select(order, *keys, name) \
-              .write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
-        last = both.groupBy(*keys).agg(F.max("_pos").alias("n"))
-        tail = (both.join(last, on=keys).where(F.col("_pos") > F.col("n") - (size - 1))
-                    .groupBy(*keys, "n")
-                    .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), F.col("_v").alias("v"))))
-                         .alias("tail")))
-        tail.select(*keys, "n", "tail").write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        batch = batch.select(*keys, order, F.col(value).alias("_v")).persist()
+        try:
+            prior = _saved(spark, state_root, batch_id, state_schema)
+            placed, _ = continued(batch, keys, [order], [Running("_pos", "sum", F.lit(1).cast("bigint"))],
+                                  prior.select(*keys, F.col("n").alias("_s0")))
+            context = prior.select(*keys, F.explode("tail").alias("t")).select(
+                *keys, F.lit(None).cast("bigint").alias(order), F.col("t.v").alias("_v"), F.col("t.pos").alias("_pos"))
+            both = placed.withColumn("_ctx", F.lit(False)).unionByName(context.withColumn("_ctx", F.lit(True)))
+            framed = trailing(both, keys, "_pos", size, {name: (agg, F.col("_v"))}, block_rows=block_rows)
+            framed.where(~F.col("_ctx") & (F.col("_pos") % slide == 0)).select(order, *keys, name) \
+                  .write.mode("overwrite").parquet(batch_folder(rows_root, batch_id))
+            # Spark keeps the last rows of each key within every task first, so few rows of a hot key move.
+            newest = Window.partitionBy(*keys).orderBy(F.desc("_pos"))
+            last = both.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= max(size - 1, 1))
+            last.groupBy(*keys).agg(
+                F.max("_pos").alias("n"),
+                F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), F.col("_v").alias("v")))).alias("tail")) \
+                .write.mode("overwrite").parquet(batch_folder(state_root, batch_id))
+        finally:
+            batch.unpersist()
         made.append(batch_id)
         _prune(spark, state_root, made, batch_id - 1)
 
