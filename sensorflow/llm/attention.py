@@ -39,10 +39,16 @@ def unpack(flat: np.ndarray, ids: int) -> Weights:
     return out
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
+def softmax(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Shares along the last axis, in place, over the entries where ``seen`` is 1."""
+    if not -80 < x.min() <= x.max() < 80:  # else no power leaves the range of 32-bit floats
+        if seen is not None:
+            x += (seen - 1) * np.float32(1e9)
+        x -= x.max(axis=-1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    if seen is not None:
+        x *= seen
+    x *= 1 / (x @ np.ones(x.shape[-1], np.float32))[..., None]
     return x
 
 
@@ -51,9 +57,7 @@ def forward(w: Weights, before: np.ndarray) -> tuple[np.ndarray, ...]:
     n = before.shape[1]
     x = w["ids"][before] + w["places"][:n]
     q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-    scores += np.triu(np.full((n, n), -1e9, np.float32), 1)
-    a = softmax(scores)
+    a = softmax((q / np.float32(np.sqrt(WIDTH))) @ k.transpose(0, 2, 1), np.tri(n, dtype=np.float32))
     h = np.tanh(x + a @ v)
     return softmax(h @ w["out"] + w["bias"]), h, a, x, q, k, v
 
@@ -70,15 +74,17 @@ def gradient(w: Weights, before: np.ndarray, after: np.ndarray, counts: np.ndarr
     dh = (d @ w["out"].T) * (1 - h * h)
     da = dh @ v.transpose(0, 2, 1)
     dv = a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+    da -= (dh * (a @ v)).sum(axis=-1, keepdims=True)
+    da *= a
+    root = np.float32(np.sqrt(WIDTH))
+    dq, dk = da @ k / root, da.transpose(0, 2, 1) @ q / root
     dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
     for name, part in (("query", dq), ("key", dk), ("value", dv)):
         out[name] = np.tensordot(x, part, ([0, 1], [0, 1]))
     out["places"] = np.zeros_like(w["places"])
     out["places"][:n] = dx.sum(axis=0)
-    out["ids"] = np.zeros_like(w["ids"])
-    np.add.at(out["ids"], before.ravel(), dx.reshape(-1, WIDTH))
+    is_id = (before.ravel() == np.arange(len(w["ids"]))[:, None]).astype(np.float32)
+    out["ids"] = is_id @ dx.reshape(-1, WIDTH)
     return out
 
 

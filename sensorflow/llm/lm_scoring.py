@@ -32,7 +32,7 @@ OVERLAP = 16  # tokens of context that a window repeats from the one before it
 END_KEY = np.uint64(END)
 MAX_COMMON = 200_000  # frequent words that are sent to every task at most
 COUNT_AT_ONCE = 4_000_000  # tokens counted together before they are shuffled
-ROUNDS = 3  # passes over the training windows, after each of which the tasks' models are averaged
+ROUNDS = 3  # parts of the training windows, after each of which the tasks' models are averaged
 
 
 class Tokens:
@@ -53,6 +53,21 @@ class Tokens:
         """Sum of the tokens' values by text."""
         return np.add.reduceat(values, self.first[:-1])
 
+    def before(self) -> np.ndarray:
+        """The subword id before each token."""
+        ids = np.roll(self.ids, 1)
+        ids[self.first[:-1]] = BEFORE
+        return ids
+
+    def windows(self, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First token, size and number within its text of the windows that cover all tokens, each repeating ``overlap`` tokens."""
+        step = WINDOW - overlap
+        n = np.maximum(0, -(-(self.counts - WINDOW) // step)) + 1
+        text = np.repeat(np.arange(len(n)), n)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+        begin = self.first[text] + number * step
+        return begin, np.minimum(self.first[text + 1] - begin, WINDOW), number
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``key`` and number ``n`` of all tokens."""
@@ -78,26 +93,28 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def training_windows(texts: DataFrame) -> DataFrame:
-    """A window of subword ids from each text, at a place that a hash of the text picks."""
+    """Consecutive windows that hold all subword ids of the texts, each after the id before it, and the ``part`` of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = 0
         for batch in batches:
             text = batch.column("text").to_pylist()
             for a, b in slices(text):
                 tokens = Tokens(text[a:b])
-                at = tokens.first[:-1] + (tokens.sums(tokens.keys) % np.maximum(tokens.counts - WINDOW + 1, 1).astype(np.uint64)).astype(np.int64)
-                size = np.minimum(tokens.counts, WINDOW)
-                out = [bytes([BEFORE if i == f else tokens.ids[i - 1]]) + tokens.ids[i : i + n].astype(np.uint8).tobytes()
-                       for i, f, n in zip(at, tokens.first, size)]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
+                ids, before = tokens.ids.astype(np.uint8), tokens.before().astype(np.uint8)
+                begin, size, _ = tokens.windows(0)
+                out = [before[i : i + 1].tobytes() + ids[i : i + n].tobytes() for i, n in zip(begin, size)]
+                part = (made + np.arange(len(out))) % ROUNDS
+                made += len(out)
+                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), pa.array(part.astype(np.int32))], ["ids", "part"])
 
-    return texts.select("text").mapInArrow(run, "ids binary")
+    return texts.select("text").mapInArrow(run, "ids binary, part int")
 
 
 def train(windows: DataFrame) -> np.ndarray:
-    """Average of the models that the partitions fit to their windows, over ``ROUNDS`` rounds."""
+    """One pass over all windows, a part after the other; the partitions' models are averaged after each part."""
     weights = pack(start(IDS))
-    for _ in range(ROUNDS):
+    for part in range(ROUNDS):
 
         def fit(batches: Iterator[pa.RecordBatch], flat: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             model, n = unpack(flat, IDS), 0
@@ -113,7 +130,7 @@ def train(windows: DataFrame) -> np.ndarray:
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([pack(model).astype(float)], pa.list_(pa.float64())), pa.array([n])], ["weights", "n"])
 
-        each = windows.mapInArrow(fit, "weights array<double>, n long").select("n", F.posexplode("weights").alias("place", "weight"))
+        each = windows.where(F.col("part") == part).select("ids").mapInArrow(fit, "weights array<double>, n long").select("n", F.posexplode("weights").alias("place", "weight"))
         mean = each.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).collect()
         for r in mean:
             weights[r["place"]] = r["weight"]
@@ -123,16 +140,10 @@ def train(windows: DataFrame) -> np.ndarray:
 def id_likelihoods(flat: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Natural log likelihood of each token's subword id, from overlapping windows."""
     model = unpack(flat, IDS)
-    previous = np.roll(tokens.ids, 1)
-    previous[tokens.first[:-1]] = BEFORE
+    previous = tokens.before()
     out = np.zeros(len(tokens.ids), np.float32)
     # A text's first window scores all its tokens, each later one those after the overlap.
-    step = WINDOW - OVERLAP
-    more = np.maximum(0, -(-(tokens.counts - WINDOW) // step))
-    text = np.repeat(np.arange(len(tokens.counts)), more + 1)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(more + 1) - (more + 1), more + 1)
-    begin = tokens.first[text] + number * step
-    size = np.minimum(tokens.first[text + 1] - begin, WINDOW)
+    begin, size, number = tokens.windows(OVERLAP)
     order = np.argsort(size, kind="stable")
     for i in range(0, len(order), 256):
         rows = order[i : i + 256]

@@ -4,11 +4,12 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import plain
 import pytest
 from tokenizers import Tokenizer
 
-from sensorflow.llm import bpe, lm_scoring, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, token_counts, url_filter, vector_search
+from sensorflow.llm import attention, bpe, lm_scoring, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, token_counts, url_filter, vector_search
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 WORD = f"{VOCABULARIES}/word_bpe_49k.json"
@@ -132,6 +133,22 @@ def test_language_scores(docs, none, rows):
     assert lm_scoring.language_scores(none, "true").collect() == []
 
 
+def test_training_windows_hold_whole_texts(docs, rows):
+    want = []
+    for _, text in rows:
+        ids = bytes([lm_scoring.BEFORE, *lm_scoring.Tokens([(text or "").encode()]).ids])
+        want += [ids[i : i + attention.WINDOW + 1] for i in range(0, len(ids) - 1, attention.WINDOW)]
+    windows = lm_scoring.training_windows(docs.selectExpr("encode(coalesce(text, ''), 'UTF-8') AS text")).collect()
+    assert sorted(bytes(r.ids) for r in windows) == sorted(want)
+    assert {r.part for r in windows} == set(range(lm_scoring.ROUNDS))
+
+
+def test_shares_of_large_values():
+    x = np.random.default_rng(1).normal(size=(2, 5, 5)).astype(np.float32)
+    seen = np.tri(5, dtype=np.float32)
+    assert attention.softmax(x + 200, seen) == pytest.approx(attention.softmax(x.copy(), seen), abs=1e-4)
+
+
 def test_vector_search(spark):
     rnd = random.Random(2)
     rows = [(i, [rnd.uniform(-1, 1) for _ in range(6)]) for i in range(120)] + [(i, [0.5] * 6) for i in range(120, 140)]
