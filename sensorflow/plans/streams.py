@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.parse import split_good_bad
-from sensorflow.operators import words
+from sensorflow.operators import windows, words
 from sensorflow.operators.dedupe import RECORD_ID
 from sensorflow.operators.scan import Running
 from sensorflow.plans import topic as topic_jobs
@@ -20,8 +20,8 @@ from sensorflow.session import ensure_state_store, ship_package
 from sensorflow.sources.tables import READING_LOG_SCHEMA, is_valid_reading, stream_table
 from sensorflow.sources.text import line_table_stream
 from sensorflow.sources.topic import kafka_stream, landed_stream
-from sensorflow.streaming.processors import (JumpAlert, OrderedRowsAverage, RunningCount, WallClockRisingAlert,
-                                              WallClockTimers)
+from sensorflow.streaming.arrivals import ROWS, in_arrival_order
+from sensorflow.streaming.processors import JumpAlert, RunningCount, WallClockRisingAlert, WallClockTimers
 from sensorflow.streaming.carried import run_carried
 from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, has_batches, run_to_files,
                                          run_until_timers_fire, start_batches)
@@ -254,70 +254,77 @@ def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor: str = "sen
 
 # -- event time and wall-clock timers ------------------------------------------------
 
-def _event_time_readings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None,
-                         delay: str = "1 second") -> DataFrame:
-    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading())
-    return (valid.select("seq", "sensor_id", "ts", "temp", F.timestamp_millis("ts").alias("event_time"))
-                 .withWatermark("event_time", delay))
+def _arriving_readings(spark: SparkSession, data_dir: str, out: StreamOutput, max_files_per_trigger: int | None,
+                       rows_per_batch: int) -> DataFrame:
+    """Valid readings in arrival order, up to ``rows_per_batch`` in a micro-batch."""
+    readings = readings_stream(spark, data_dir, max_files_per_trigger)
+    return in_arrival_order(readings, "seq", out, rows_per_batch).where(is_valid_reading())
+
+
+def _event_time_readings(arriving: DataFrame, delay: str) -> DataFrame:
+    return arriving.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
 
 
 def watermark_tumbling_max(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                            max_files_per_trigger: int | None = None, size: str = "15 seconds",
-                           delay: str = "1 second") -> DataFrame:
+                           delay: str = "1 second", rows_per_batch: int = ROWS) -> DataFrame:
     """Streaming 15 s event-time windows of the highest temp and the ts of the
     last arrival, under a 1 s watermark: a window is emitted once the
     watermark passes its end, and rows arriving for a closed window are
     dropped."""
-    ev = _event_time_readings(spark, data_dir, max_files_per_trigger, delay)
+    o = _out(spark, out, "watermark_tumbling_max")
+    ev = _event_time_readings(_arriving_readings(spark, data_dir, o, max_files_per_trigger, rows_per_batch), delay)
     agg = (ev.groupBy("sensor_id", F.window("event_time", size).alias("w"))
              .agg(F.max("temp").alias("max_temp"), F.max_by("ts", "seq").alias("latest_ts")))
     rows = agg.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
                       F.unix_millis(F.col("w.end")).alias("window_end"), "max_temp", "latest_ts")
-    return run_to_files(rows, _out(spark, out, "watermark_tumbling_max"))
+    return run_to_files(rows, o)
 
 
 def over_two_rows_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
-                         max_files_per_trigger: int | None = None, delay: str = "1 second") -> DataFrame:
-    """Streaming count and mean over each reading and the two before it in
-    event time; rows are released in event-time order as the 1 s watermark
-    passes them, and readings behind the watermark are dropped."""
-    ship_package(spark)
-    ensure_state_store(spark)
-    ev = _event_time_readings(spark, data_dir, max_files_per_trigger, delay)
-    res = ev.groupBy("sensor_id").transformWithStateInPandas(
-        OrderedRowsAverage("sensor_id", "ts", "seq", "temp", 3),
-        "sensor_id string, seq long, ts long, cnt long, avg_temp double", "append", "EventTime")
-    return run_to_files(res, _out(spark, out, "over_two_rows_stream"))
+                         max_files_per_trigger: int | None = None, delay: str = "1 second",
+                         rows_per_batch: int = ROWS) -> DataFrame:
+    """Count and mean over each reading and the two before it in event time,
+    without the readings that arrive behind the 1 s watermark.  The stream
+    drops those and lands the others; the frames are then computed over the
+    landed readings, where a hot sensor is split over many tasks."""
+    o = _out(spark, out, "over_two_rows_stream")
+    ev = _event_time_readings(_arriving_readings(spark, data_dir, o, max_files_per_trigger, rows_per_batch), delay)
+    # No two rows share batch and row, so this drops late rows only.
+    on_time = run_to_files(ev.dropDuplicates(["batch", "row", "event_time"]).select("seq", "sensor_id", "ts", "temp"), o)
+    framed = windows.over_rows(on_time, ["sensor_id"], ["ts", "seq"], 3,
+                               {"cnt": ("count", F.col("temp")), "avg_temp": ("avg", F.col("temp"))})
+    return framed.select("sensor_id", "seq", "ts", "cnt", "avg_temp")
 
 
 def processing_time_keyed_timers(spark: SparkSession, data_dir: str, delay_ms: int = 5_000,
                                  out: StreamOutput | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, rows_per_batch: int = ROWS) -> DataFrame:
     """``1`` per reading and ``10`` when a wall-clock timer set 5 s after the
     reading was processed fires."""
     ship_package(spark)
     ensure_state_store(spark)
-    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
-        "seq", "sensor_id", "ts")
+    o = _out(spark, out, "processing_time_keyed_timers")
+    valid = _arriving_readings(spark, data_dir, o, max_files_per_trigger, rows_per_batch).select("seq", "sensor_id", "ts")
     res = valid.groupBy("sensor_id").transformWithStateInPandas(
         WallClockTimers("sensor_id", "ts", "seq", delay_ms),
         "sensor_id string, at_ts long, value int, seq long", "append", "ProcessingTime")
-    return run_until_timers_fire(res, _out(spark, out, "processing_time_keyed_timers"), delay_ms / 1000 + 3)
+    return run_until_timers_fire(res, o, delay_ms / 1000 + 3)
 
 
 def processing_time_rising_alert(spark: SparkSession, data_dir: str, interval_ms: int = 10_000,
                                  out: StreamOutput | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, rows_per_batch: int = ROWS) -> DataFrame:
     """The rising alert with 10 s timers on the wall clock of the processing
     machine; rows of a sensor are taken in arrival order."""
     ship_package(spark)
     ensure_state_store(spark)
-    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
-        "seq", "sensor_id", "temp")
+    o = _out(spark, out, "processing_time_rising_alert")
+    valid = _arriving_readings(spark, data_dir, o, max_files_per_trigger, rows_per_batch).select("seq", "sensor_id", "temp")
     res = valid.groupBy("sensor_id").transformWithStateInPandas(
         WallClockRisingAlert("sensor_id", "seq", "temp", interval_ms),
         "sensor_id string, alert_ts long", "append", "ProcessingTime")
-    return run_until_timers_fire(res, _out(spark, out, "processing_time_rising_alert"), interval_ms / 1000 + 3)
+    return run_until_timers_fire(res, o, interval_ms / 1000 + 3)
 
 
 # -- rolling aggregates and changelogs on streams ---------------------------------------

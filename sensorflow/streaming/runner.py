@@ -86,19 +86,22 @@ def run_until_timers_fire(df: DataFrame, out: StreamOutput, wait_s: float, fmt:
     """Run a stream with wall-clock timers: a micro-batch every second until
     the input is drained and ``wait_s`` more seconds have passed (so timers
     set by the last rows fire), then stop between micro-batches and return
-    the committed output.  Raises if that takes over ``timeout_s`` seconds."""
+    the committed output.  Raises if no input is read for ``timeout_s`` seconds before that."""
     import time
 
     query = start_file_sink(df, out, fmt, available_now=False)
     done = False
     try:
         start = time.monotonic()
-        drained_at = None
+        drained_at = seen = None
         while query.isActive and time.monotonic() - start < timeout_s:
             time.sleep(0.5)
             last = query.lastProgress
-            if drained_at is None and last is not None and last["numInputRows"] == 0 \
-                    and any(p["numInputRows"] > 0 for p in query.recentProgress):
+            offsets = last and [(s["startOffset"], s["endOffset"]) for s in last["sources"]]
+            idle = last is not None and all(a == b for a, b in offsets)
+            if last is not None and not idle and last["batchId"] != seen:
+                seen, start = last["batchId"], time.monotonic()
+            if drained_at is None and idle and any(p["numInputRows"] > 0 for p in query.recentProgress):
                 drained_at = time.monotonic()
             if drained_at is not None and time.monotonic() - drained_at > wait_s \
                     and not query.status["isTriggerActive"]:

@@ -5,7 +5,9 @@ import compare
 from pyspark.sql import functions as F
 
 from sensorflow.plans import readings, streams, text, topic
-from sensorflow.streaming.runner import StreamOutput
+from sensorflow.sources.tables import READING_LOG_SCHEMA
+from sensorflow.streaming.arrivals import in_arrival_order
+from sensorflow.streaming.runner import StreamOutput, await_done, start_batches
 
 
 def split_table(spark, src_dir, dst_dir, table, order_col, parts):
@@ -90,3 +92,39 @@ def test_rolling_streams_match_batch_across_batch_cuts(spark, sf01, tmp_dir):
                      (streams.count_window_min_stream, readings.COUNT_WINDOW_MIN_SQL)]:
         cols, a = compare.spark_rows(job(spark, data, max_files_per_trigger=1))
         assert a == compare.duck_rows(con, sql, cols), job.__name__
+
+
+def save_readings(spark, folder, seconds, mode="error", first=0):
+    """One file of readings of a single sensor, which arrive in the order of ``seconds``."""
+    rows = [(first + i, "a", s * 1000, float(s), None) for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, READING_LOG_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{folder}/reading_log.parquet")
+
+
+def test_one_file_is_read_in_bounded_micro_batches_by_arrival(spark, sf01, tmp_dir):
+    out, seen = StreamOutput(f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"), []
+    stream = in_arrival_order(streams.readings_stream(spark, sf01), "seq", out, 5000)
+    await_done(start_batches(stream, lambda b, _: seen.append(b.agg(F.count("*"), F.min("seq"), F.max("seq")).first()), out.checkpoint))
+    seen = [r for r in seen if r[0]]
+    assert sum(r[0] for r in seen) == spark.read.parquet(f"{sf01}/reading_log.parquet").count()
+    assert max(r[0] for r in seen) <= 5000 and all(a[2] <= b[1] for a, b in zip(seen, seen[1:]))
+
+
+def test_readings_behind_the_watermark_are_dropped(spark, tmp_dir):
+    save_readings(spark, tmp_dir, [1, 17, 2, 3, 40])
+    got = streams.watermark_tumbling_max(spark, tmp_dir, rows_per_batch=1).collect()
+    assert sorted((r.window_start, r.max_temp) for r in got) == [(0, 2.0), (15000, 17.0)]
+    out = StreamOutput(f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
+    got = streams.over_two_rows_stream(spark, tmp_dir, out, rows_per_batch=1).collect()
+    assert sorted((r.ts, r.cnt, r.avg_temp) for r in got) == [(1000, 1, 1.0), (2000, 2, 1.5), (17000, 3, 20 / 3), (40000, 3, 59 / 3)]
+    save_readings(spark, tmp_dir, [41, 41, 4], "append", 5)
+    got = streams.over_two_rows_stream(spark, tmp_dir, out, rows_per_batch=1).collect()
+    assert sorted(r.ts for r in got) == [1000, 2000, 17000, 40000, 41000, 41000]
+
+
+def test_wall_clock_timers_over_many_micro_batches(spark, tmp_dir):
+    save_readings(spark, tmp_dir, [1, 2, 3, 4])
+    got = streams.processing_time_keyed_timers(spark, tmp_dir, delay_ms=500, rows_per_batch=2).collect()
+    assert sorted(r.seq for r in got if r.value == 1) == [0, 1, 2, 3]
+    assert sum(r.value == 10 for r in got) == 2
+    got = streams.processing_time_rising_alert(spark, tmp_dir, interval_ms=500, rows_per_batch=4).collect()
+    assert [r.sensor_id for r in got] == ["a"]
