@@ -9,7 +9,6 @@ each length and looks up their places.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -19,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from sensorflow.llm.bpe import CACHE_PIECES, ship_file
+from sensorflow.llm.bpe import ship_file
+from sensorflow.llm.piece_ids import piece_ids
 from sensorflow.llm.text_scan import map_texts, stored
 
 SLOT_PIECES = 10_000  # pieces that are numbered together, on average
@@ -107,45 +106,17 @@ def plan(counts: dict[int, int], capacity: int) -> tuple[list[Places], int]:
     return places, sequences
 
 
-class PieceIds:
-    """Ids of pieces between white space as little-endian bytes, remembered by each worker."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        cut = [t.split() for t in texts]
-        pieces = {p for words in cut for p in words}
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known.clear()
-            new = list(pieces)
-        found = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
-
-
-_known: dict[str, PieceIds] = {}
-
-
 def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of each document with ``end_id`` after them, cut only where longer than
     ``capacity``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``."""
     find = ship_file(docs.sparkSession, vocabulary_path)
-    end = np.array([end_id], "<u4").tobytes()
 
     def work(texts: list[bytes]) -> dict:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        path = find()
-        if path not in _known:
-            _known[path] = PieceIds(path)
-        ids = [i + end for i in _known[path].encode(texts)]
-        return {"n": [len(i) // 4 for i in ids],
-                "sums": pa.array([[crc32(i[a : a + 4 * capacity]) for a in range(0, len(i), 4 * capacity)] for i in ids], pa.list_(pa.int64()))}
+        ids, bounds = piece_ids(find()).encode(texts, end_id)
+        held, step = memoryview(ids.astype("<u4", copy=False)).cast("B"), 4 * capacity
+        sums = [[crc32(held[x : min(x + step, b)]) for x in range(a, b, step)] for a, b in zip((4 * bounds[:-1]).tolist(), (4 * bounds[1:]).tolist())]
+        return {"n": np.diff(bounds), "sums": pa.array(sums, pa.list_(pa.int64()))}
 
     whole = map_texts(docs, work, "n long, sums array<long>", id_col, text_col)
     return whole.select("doc_id", "n", F.posexplode("sums").alias("piece", "ids_crc32")).select(

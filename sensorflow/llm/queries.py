@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import bpe, lm_scoring, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, token_counts, url_filter, vector_search
+from sensorflow.llm import bpe, lm_scoring, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, spelling, token_counts, url_filter, vector_search, whitening, window_packing
 
 #: Host, beginning of the path, verdict.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -86,3 +86,20 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scores = lm_scoring.language_scores(table(spark, folder, "documents"), f"{remainder('doc_id', 5)} <> 1")
     held_out = F.coalesce(F.expr(f"{remainder('doc_id', 5)} = 1"), F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the common word that each may be a misspelling of."""
+    return spelling.spelling_variants(table(spark, folder, "documents"))
+
+
+def windowed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents in training windows of 4096 tokens, in their own order."""
+    return window_packing.pack_in_order(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings, in 64ths, along their 16 whitened components."""
+    vectors = table(spark, folder, "embeddings").withColumn("vector", F.transform(vector_search.whole_vector(F.col("embedding"), 64), lambda x: x + 1_000_000))
+    # Beyond 64 bits a squared deviation is null; its decimal form in the operator has no such limit.
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
