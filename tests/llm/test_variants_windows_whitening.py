@@ -77,7 +77,7 @@ def test_ids_of_texts(monkeypatch):
     """Every id is the library's, for odd characters and for texts that are cut into slices."""
     rnd = random.Random(1)
     letters = "aAbBéÉß'stm.,!?<|>endoftxÀ×ÿ 0123²́İΣ\x85\xa0-_\n\t\U0001f600´~"
-    texts = ["".join(rnd.choice(letters) for _ in range(rnd.randint(0, 40))) for _ in range(3000)] + ["<|endoftext|> It's", ""]
+    texts = ["".join(rnd.choice(letters) for _ in range(rnd.randint(0, 40))) for _ in range(3000)] + ["<|endoftext|> It's", "", "we'll they'RE''s l's't 'd've", "it's"]
     word = Tokenizer.from_file(WORD)
     encoder = piece_ids.PieceIds(WORD)
     for limit in (2 << 20, 10):
