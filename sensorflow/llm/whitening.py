@@ -80,7 +80,7 @@ def triangle(fitted: DataFrame, mean: Centre) -> np.ndarray:
     def reduce_triangles(table: pa.Table) -> pa.Table:
         held = [np.frombuffer(t, float).reshape(-1, width) for t in table.column("triangle").to_pylist()]
         r = np.linalg.qr(np.vstack(held), mode="r")
-        return pa.table({"part": [table.column("group")[0].as_py()], "triangle": [r.tobytes()]})
+        return pa.table({"part": table.column("group").slice(0, 1), "triangle": [r.tobytes()]})
 
     parts = stored(fitted.mapInArrow(reduce_rows, "part int, triangle binary"), "triangles")
     while parts.count() > 1:

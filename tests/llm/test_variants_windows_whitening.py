@@ -147,6 +147,13 @@ def test_whitening(spark):
     assert whitening.whiten(vectors.where("vec_id = 1000")).collect() == whitening.whiten(vectors.limit(0)).collect() == []
 
 
+def test_many_triangles(spark):
+    values = np.random.default_rng(3).integers(-50, 50, (200, 4))
+    vectors = spark.createDataFrame([(v,) for v in values.tolist()], "vector ARRAY<BIGINT>").repartition(40)
+    r = whitening.triangle(vectors, whitening.centre(vectors, 4))
+    assert r.T @ r == pytest.approx(np.cov(values.T, bias=True))
+
+
 def test_singular_vectors_of_equal_and_missing_values():
     rnd = np.random.default_rng(0)
     turn = lambda n: np.linalg.qr(rnd.normal(size=(n, n)))[0]
