@@ -166,6 +166,6 @@ def trailing(df: DataFrame, keys: list[str], pos_col: str, rows: int,
     w = (Window.partitionBy(*keys, "_blk").orderBy(pos_col)
          .rowsBetween(-(rows - 1), Window.currentRow))
     for name, (kind, expr) in aggs.items():
-        fn = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "avg": F.avg}[kind]
+        fn = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "avg": F.avg, "list": F.collect_list}[kind]
         fanned = fanned.withColumn(name, fn(expr).over(w))
     return fanned.where(F.col("_shift") == 0).drop("_shift", "_blk")

@@ -177,8 +177,13 @@ def ingest_topic(records: DataFrame, out: StreamOutput) -> tuple[str, str]:
     readings and rejects per micro-batch.  Returns the readings and reject
     folders.  The replay filter keeps the ids of all records seen in the
     state store, so copies arriving far apart still count once."""
+    return land_topic(records.dropDuplicates(RECORD_ID), out)
+
+
+def land_topic(records: DataFrame, out: StreamOutput) -> tuple[str, str]:
+    """Parse topic records and land readings and rejects per micro-batch, replayed
+    copies included.  Returns the readings and reject folders."""
     readings_dir, rejects_dir = f"{out.path}/readings", f"{out.path}/rejects"
-    distinct = records.dropDuplicates(RECORD_ID)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -189,7 +194,7 @@ def ingest_topic(records: DataFrame, out: StreamOutput) -> tuple[str, str]:
         finally:
             batch.unpersist()
 
-    await_done(start_batches(distinct, land, out.checkpoint))
+    await_done(start_batches(records, land, out.checkpoint))
     return readings_dir, rejects_dir
 
 

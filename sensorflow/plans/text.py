@@ -7,7 +7,9 @@ Tokens split on U+0020 with trailing empty tokens dropped (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorflow.functions.tables import Phrases, register_table_function, table_function
 from sensorflow.operators import words
 from sensorflow.session import scratch_path
 from sensorflow.sources.tables import text_lines
@@ -70,3 +72,27 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0
 
 
 TEXT_LINE_STREAM_SQL = "SELECT line_id, value FROM text_lines"
+
+
+PHRASE_COUNT_SQL_SQL = """
+WITH w AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS words FROM text_lines),
+p AS (SELECT words, unnest(range(1, len(words))) AS i FROM w)
+SELECT words[i] || ' ' || words[i + 1] AS phrase, count(*) AS cnt FROM p GROUP BY phrase
+"""
+
+
+def phrase_count_sql(spark: SparkSession, data_dir: str, length: int = 2, handler: type = Phrases,
+                     function: str = "phrases", view: str = "lines") -> DataFrame:
+    """Register a table function, apply it to every line in SQL, and count each of its rows.
+
+    ``handler`` is any class as :class:`~sensorflow.functions.tables.Phrases` that takes a line and a number.
+    """
+    text_lines(spark, data_dir).createOrReplaceTempView(view)
+    register_table_function(spark, function, handler)
+    return spark.sql(f"SELECT t.*, count(*) AS cnt FROM {view} l, LATERAL {function}(l.value, {int(length)}) t GROUP BY ALL")
+
+
+def phrase_count(spark: SparkSession, data_dir: str, length: int = 2, handler: type = Phrases) -> DataFrame:
+    """The result of :func:`phrase_count_sql` by DataFrame calls."""
+    rows = text_lines(spark, data_dir).select("value").lateralJoin(table_function(handler)(F.col("value").outer(), F.lit(length))).drop("value")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("cnt"))

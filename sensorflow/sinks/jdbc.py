@@ -26,16 +26,17 @@ def merge_latest(table: DataFrame, updates: DataFrame, key: str, value: str, ord
     return merged.select(key, picked.alias(value))
 
 
-def upsert_sql(url: str, table: str, staging: str, key: str, value: str) -> str:
+def upsert_sql(url: str, table: str, staging: str, key: str, *values: str) -> str:
     """One statement that updates known keys and inserts new ones, in the database's own dialect."""
-    insert = f"INSERT INTO {table} ({key}, {value}) SELECT {key}, {value} FROM {staging}"
+    columns = ", ".join([key, *values])
+    insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
     if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-        return f"{insert} ON DUPLICATE KEY UPDATE {value} = VALUES({value})"
+        return f"{insert} ON DUPLICATE KEY UPDATE " + ", ".join(f"{v} = VALUES({v})" for v in values)
     if url.startswith("jdbc:postgresql:"):
-        return f"{insert} ON CONFLICT ({key}) DO UPDATE SET {value} = EXCLUDED.{value}"
+        return f"{insert} ON CONFLICT ({key}) DO UPDATE SET " + ", ".join(f"{v} = EXCLUDED.{v}" for v in values)
     return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{v} = s.{v}' for v in values)} "
+            f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({', '.join(f's.{c}' for c in (key, *values))})")
 
 
 class JdbcTable:
@@ -54,10 +55,13 @@ class JdbcTable:
 
     def upsert(self, updates: DataFrame, key: str, value: str, order: str) -> None:
         """Stage the latest row per key and merge it into the table."""
+        self.upsert_rows(latest_per_key(updates, key, value, order).select(key, value), key)
+
+    def upsert_rows(self, rows: DataFrame, key: str) -> None:
+        """Stage rows, one per key, and merge all their columns into the table."""
         staging = f"{self.table}_staging"
-        latest = latest_per_key(updates, key, value, order).select(key, value)
-        latest.write.mode("overwrite").jdbc(self.url, staging, properties=self.props)
-        self._execute(updates.sparkSession, upsert_sql(self.url, self.table, staging, key, value))
+        rows.write.mode("overwrite").jdbc(self.url, staging, properties=self.props)
+        self._execute(rows.sparkSession, upsert_sql(self.url, self.table, staging, key, *[c for c in rows.columns if c != key]))
 
     def _execute(self, spark: SparkSession, sql: str) -> None:
         jvm = spark.sparkContext._jvm

@@ -4,7 +4,7 @@ on the small tables with nulls, repeated rows and repeated keys."""
 import compare
 import pytest
 
-from sensorflow.plans import readings, sinks, streams, text, topic
+from sensorflow.plans import live, monitoring, readings, sinks, streams, text, topic
 
 JOBS = [
     (readings.project_id_temp, readings.PROJECT_ID_TEMP_SQL),
@@ -66,6 +66,18 @@ JOBS = [
     (streams.topic_jump_alert, topic.TOPIC_JUMP_ALERT_SQL),
     (streams.topic_rising_alert, topic.TOPIC_RISING_ALERT_SQL),
     (streams.topic_filter_to_topic, topic.TOPIC_FILTER_TO_TOPIC_SQL),
+    (monitoring.user_aggregate_sql, monitoring.USER_AGGREGATE_SQL_SQL),
+    (monitoring.user_aggregate, monitoring.USER_AGGREGATE_SQL_SQL),
+    (monitoring.unusual_temp_alert, monitoring.UNUSUAL_TEMP_ALERT_SQL),
+    (monitoring.silent_sensor_alert, monitoring.SILENT_SENSOR_ALERT_SQL),
+    (monitoring.minute_temp_series, monitoring.MINUTE_TEMP_SERIES_SQL),
+    (monitoring.clean_readings_table, monitoring.CLEAN_READINGS_TABLE_SQL),
+    (live.topic_sensor_board, live.TOPIC_SENSOR_BOARD_SQL),
+    (live.spike_filtered_temps, live.SPIKE_FILTERED_TEMPS_SQL),
+    (live.fleet_status_changelog, live.FLEET_STATUS_CHANGELOG_SQL),
+    (live.user_fold_smoothing, live.USER_FOLD_SMOOTHING_SQL),
+    (text.phrase_count_sql, text.PHRASE_COUNT_SQL_SQL),
+    (text.phrase_count, text.PHRASE_COUNT_SQL_SQL),
 ]
 
 
