@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -82,12 +84,13 @@ def text_stats(texts: list[bytes]) -> dict[str, np.ndarray]:
     return {name: out[name].astype(np.int64) for name in STATS}
 
 
-def document_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def document_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """One row of ``doc_id`` and ``STATS`` for each document, from its whole text.
 
-    A null or empty text has zeros.  Repeated rows stay repeated.
+    A null or empty text has zeros.  Repeated rows stay repeated.  With ``carry``
+    each row keeps a struct ``row`` of those columns.
     """
-    return map_texts(docs, text_stats, STATS_SCHEMA, id_col, text_col)
+    return map_texts(docs, text_stats, STATS_SCHEMA, id_col, text_col, carry)
 
 
 #: Scale-free features as SQL expressions over ``STATS``.

@@ -160,8 +160,8 @@ def apart(lists: DataFrame) -> DataFrame:
             ids, roots = flat.field("doc").to_numpy(), flat.field("root").to_numpy()
             signs = np.frombuffer(b"".join(flat.field("fine").to_pylist()), np.uint8).reshape(-1, FINE_COORDINATES)
             own = flat.field("places")
-            places = np.zeros((len(flat), COORDINATES), np.int64)
             sizes = np.diff(own.offsets.to_numpy())
+            places = np.zeros((len(flat), sizes.max(initial=0)), np.int64)  # an id with several texts has the lists of all
             row = np.repeat(np.arange(len(flat)), sizes)
             places[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = own.flatten().to_numpy()
             place = batch.column("place").to_numpy()

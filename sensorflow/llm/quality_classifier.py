@@ -8,13 +8,14 @@ scores into shares of good documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sensorflow.llm.doc_stats import RATIOS, document_stats
 from sensorflow.llm.text_scan import stored
@@ -110,7 +111,8 @@ def fit(labelled: DataFrame) -> KernelModel:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, trains: str = "true", id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> DataFrame:
+                   text_col: str = "text", label_col: str = "quality", max_labelled: int = MAX_LABELLED,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One row of ``doc_id`` and ``score`` for each document: the likelihood of label 1.
 
     ``labels`` holds ``id_col`` and ``label_col``; rows that fulfil the SQL
@@ -118,7 +120,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: str = "true", id_
     ``max_labelled`` of them, chosen by a hash of the id.  Labels other than 0
     and 1 and repeated ids with different labels are left out.  Empty and null
     texts get a score like any other.  Without labels of both kinds every score
-    is the share of label 1, or 0.5 if there are none.
+    is the share of label 1, or 0.5 if there are none.  Repeated documents get
+    the same score.  With ``carry`` each row keeps a struct ``row`` of those
+    columns of its document, for which the texts are read a second time.
     """
     ratios = [F.expr(e).alias(name) for name, e in RATIOS.items()]
     stats = stored(document_stats(docs, id_col, text_col).select("doc_id", *ratios), "quality-stats")
@@ -132,9 +136,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: str = "true", id_
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
     model = fit(stored(stats.join(marks, "doc_id").withColumn("calibrates", calibrates), "quality-labelled"))
     names = list(RATIOS)
+    judged = document_stats(docs, id_col, text_col, carry).select("doc_id", "row", *ratios) if carry else stats
+    same = [f for f in judged.schema if f.name not in names]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(columns(batch, names)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in same), pa.array(model.score(columns(batch, names)))], [*(f.name for f in same), "score"])
 
-    return stats.mapInArrow(score, f"doc_id {stats.schema['doc_id'].dataType.simpleString()}, score double")
+    return judged.mapInArrow(score, StructType([*same, StructField("score", DoubleType())]))

@@ -9,6 +9,7 @@ conditional expression, whose first fitting rule decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -114,7 +115,7 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> DataFrame:
+                     label_col: str = "quality", max_labelled: int = MAX_LABELLED, carry: Sequence[str] = ()) -> DataFrame:
     """Statistics and verdict of each document, from its whole text.
 
     ``base_failed`` marks documents under ``MIN_WORDS`` words or with over
@@ -122,7 +123,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     is false for them, else what the learned rules say.  Null and empty texts
     have zeros and fail.  Rules are learned from at most ``max_labelled``
     labelled documents; without labels only the base applies.  Repeated rows
-    are judged alike.
+    are judged alike.  With ``carry`` each row keeps a struct ``row`` of those
+    columns of its document, for which the texts are read a second time.
     """
     stats = stored(document_stats(docs, id_col, text_col), "rule-stats")
     marks = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"))
@@ -136,4 +138,5 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              .select("doc_id", "label", *[F.expr(e).alias(k) for k, e in RATIOS.items()])
              .toPandas().sort_values(["doc_id", "label"]))
     rules = learn({k: known[k].to_numpy(float) for k in RATIOS}, known["label"].to_numpy() == 0) if len(known) else []
-    return stats.withColumn("base_failed", base).withColumn("kept", ~base & verdict(rules))
+    judged = document_stats(docs, id_col, text_col, carry) if carry else stats
+    return judged.withColumn("base_failed", base).withColumn("kept", ~base & verdict(rules))

@@ -8,12 +8,13 @@ range needs two sums and one multiplication, whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorflow.session import scratch_path
 
@@ -117,17 +118,20 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
-def with_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Ids and whole texts as UTF-8 bytes, a null text being empty."""
+def with_bytes(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Ids and whole texts as UTF-8 bytes, a null text being empty; with ``carry`` also a struct ``row`` of those columns."""
     text = F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"").cast("binary"))
-    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
 
 
 def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict], schema: str,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Apply ``work`` to slices of the texts; it returns columns with a value for each text."""
-    rows = with_bytes(docs, id_col, text_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+              id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """Apply ``work`` to slices of the texts; it returns columns with a value for each text.
+
+    With ``carry`` each row keeps a struct ``row`` of those columns of its document.
+    """
+    rows = with_bytes(docs, id_col, text_col, carry)
+    same = [f for f in rows.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,10 +139,10 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict], schema: str,
             for a, b in slices(texts):
                 out = work(texts[a:b])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), *(pa.array(v) if not isinstance(v, pa.Array) else v for v in out.values())],
-                    ["doc_id", *out])
+                    [*(batch.column(f.name).slice(a, b - a) for f in same), *(pa.array(v) if not isinstance(v, pa.Array) else v for v in out.values())],
+                    [*(f.name for f in same), *out])
 
-    return rows.mapInArrow(run, f"doc_id {id_type}, {schema}")
+    return rows.mapInArrow(run, StructType([*same, *StructType.fromDDL(schema)]))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
