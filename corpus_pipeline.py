@@ -20,14 +20,14 @@ MIN_QUALITY = 0.5  # documents that are likelier of low quality go
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier finds likelier bad than good."""
-    scores = quality_classifier.quality_scores(docs, table(spark, folder, "labels"))
-    return docs.join(scores.where(F.col("score") < MIN_QUALITY).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    scores = quality_classifier.quality_scores(docs, table(spark, folder, "labels"), carry=docs.columns)
+    return scores.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_rules.quality_verdicts(docs, table(spark, folder, "labels"))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    judged = quality_rules.quality_verdicts(docs, table(spark, folder, "labels"), carry=docs.columns)
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
