@@ -106,3 +106,8 @@ RATIOS = {
     "marks": "n_marks / greatest(n_words, 1)",
     "line_length": "ln(1 + n_words / greatest(n_lines, 1))",
 }
+
+
+def ratios_of(stats: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """``RATIOS`` of statistics in memory: the expressions are arithmetic that Python reads as SQL does."""
+    return {name: eval(e, {"ln": np.log, "greatest": np.maximum}, stats) for name, e in RATIOS.items()}

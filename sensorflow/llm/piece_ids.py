@@ -18,11 +18,11 @@ import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
 
-from sensorflow.llm.bpe import CACHE_PIECES
 from sensorflow.llm.text_scan import IS_SPACE, SLICE_BYTES, RangeHash
 
 WORD_END = "</w>"
 JOINED_WORDS = 1000  # words that are merged in one call
+HELD_WORDS = 500_000  # words that a worker remembers at most
 SPACE = re.compile(rb"[\t-\r ]")
 
 #: The split pattern that ``cut_words`` follows.
@@ -116,7 +116,7 @@ class PieceIds:
     def look_up(self, words: list[bytes], odd: list[bool]) -> list[bytes]:
         """Ids of different words; those marked as odd are pieces for the library."""
         new = [i for i, w in enumerate(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHE_PIECES:
+        if len(self.known) + len(new) > HELD_WORDS:
             self.known.clear()
             new = list(range(len(words)))
         self.merge([words[i] for i in new if not odd[i]])

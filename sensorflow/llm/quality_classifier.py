@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sensorflow.llm.doc_stats import RATIOS, document_stats
-from sensorflow.llm.text_scan import stored
+from sensorflow.llm.doc_stats import RATIOS, document_stats, ratios_of, text_stats
+from sensorflow.llm.text_scan import map_texts, stored
 
 FEATURES = 256
 KERNEL_WIDTH = 2.5
@@ -136,11 +135,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trains: str = "true", id_
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
     model = fit(stored(stats.join(marks, "doc_id").withColumn("calibrates", calibrates), "quality-labelled"))
     names = list(RATIOS)
-    judged = document_stats(docs, id_col, text_col, carry).select("doc_id", "row", *ratios) if carry else stats
-    same = [f for f in judged.schema if f.name not in names]
+
+    if carry:
+        def score_texts(texts: list[bytes]) -> dict[str, np.ndarray]:
+            return {"score": model.score(np.column_stack(list(ratios_of(text_stats(texts)).values())))}
+
+        return map_texts(docs, score_texts, "score double", id_col, text_col, carry)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in same), pa.array(model.score(columns(batch, names)))], [*(f.name for f in same), "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(columns(batch, names)))], ["doc_id", "score"])
 
-    return judged.mapInArrow(score, StructType([*same, StructField("score", DoubleType())]))
+    return stats.mapInArrow(score, f"doc_id {stats.schema['doc_id'].dataType.simpleString()}, score double")

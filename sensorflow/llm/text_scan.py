@@ -118,24 +118,26 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
-def with_bytes(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Ids and whole texts as UTF-8 bytes, a null text being empty; with ``carry`` also a struct ``row`` of those columns."""
+def with_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and whole texts as UTF-8 bytes, a null text being empty."""
     text = F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"").cast("binary"))
-    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
 
 
 def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict], schema: str,
               id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Apply ``work`` to slices of the texts; it returns columns with a value for each text.
 
-    With ``carry`` each row keeps a struct ``row`` of those columns of its document.
+    With ``carry`` each row keeps a struct ``row`` of those columns of its document,
+    the text among them, so that it travels once.
     """
-    rows = with_bytes(docs, id_col, text_col, carry)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.struct(*carry).alias("row")) if carry else with_bytes(docs, id_col, text_col)
     same = [f for f in rows.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = ([t or b"" for t in batch.column("row").field(text_col).cast(pa.binary()).to_pylist()] if carry
+                     else batch.column("text").to_pylist())
             for a, b in slices(texts):
                 out = work(texts[a:b])
                 yield pa.RecordBatch.from_arrays(

@@ -122,6 +122,8 @@ def test_quality_models_on_held_out_documents(spark):
     assert sum((r.score >= 0.7) == (r.doc_id % 4 != 0) for r in scores if r.doc_id >= 400) >= 195
     kept = quality_rules.quality_verdicts(docs, labels).collect()
     assert sum(r.kept == (r.doc_id % 4 != 0) for r in kept if r.doc_id >= 400) >= 195
+    carried = quality_classifier.quality_scores(docs, labels, carry=docs.columns).collect()
+    assert {(r.doc_id, round(r.score, 9)) for r in scores} == {(r.row.doc_id, round(r.score, 9)) for r in carried}
     assert {r.score for r in quality_classifier.quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
