@@ -3,14 +3,10 @@ late-arrival audits."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import Running, running
-from sensorflow.session import ship_package
 
 
 def jump_alert(df: DataFrame, keys: list[str], order: list[str], value: str = "temp",
@@ -77,13 +73,10 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
        and falls;
     2. a running count of falls numbers the runs, and each fall gives the
        time that closes the run before it;
-    3. the rises of a run, sorted and followed by the fall that closes it,
-       chain their deadlines in one pass per partition (``mapInPandas`` over
-       ``(key, run)``-clustered rows).
+    3. the times of a run's rises are folded into its deadlines.
 
-    The pass holds one deadline at a time, however long a run is.  Every rise
-    of a run is above the one before, so values of two decimals bound a run's
-    length by their range: about 115,000 rises from -999 to 150.
+    Every rise of a run is above the one before, so values of two decimals
+    bound a run's length by their range: about 115,000 rises from -999 to 150.
     """
     d = running(df, keys, order, [Running("_prev", "prev", F.col(value))], buckets=buckets,
                 bucket_order=F.col(ts))
@@ -93,56 +86,21 @@ def rising_alert(df: DataFrame, keys: list[str], order: list[str], ts: str = "ts
     d = d.where(F.col("_fall") | F.col("_rise")).select(*keys, *dict.fromkeys(order + [ts]), "_fall", "_rise")
     runs = running(d, keys, order, [Running("_run", "sum", F.col("_fall").cast("bigint"))], buckets=buckets,
                    bucket_order=F.col(ts), bucket_source=df)
-    # A fall closes the run before it, so it joins that run's group; sorted
-    # by order, it arrives after the run's rises and gives the closing time.
+    # A fall closes the run before it, so it joins that run's group.
     group_run = F.when(F.col("_fall"), F.col("_run") - 1).otherwise(F.col("_run"))
-    rest = [c for c in order if c != ts]
-    grouped = runs.select(*keys, group_run.alias("_grp"), ts, *rest, "_fall")
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["alert_ts bigint"])
-    clustered = (grouped.repartition(*keys, "_grp")
-                        .sortWithinPartitions(*keys, "_grp", ts, *rest)
-                        .select(*keys, "_grp", ts, "_fall"))
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_keys, out_ts = [], []
-        group, deadline = None, None
-
-        def settle(close):
-            # The pending deadline fires unless a fall before it cancels it.
-            if deadline is not None and (close is None or close >= deadline):
-                out_keys.append(group[:-1])
-                out_ts.append(deadline)
-
-        for pdf in batches:
-            groups = list(zip(*[pdf[k].tolist() for k in keys], pdf["_grp"].tolist()))
-            for g, t, is_fall in zip(groups, pdf[ts].tolist(), pdf["_fall"].tolist()):
-                if g != group:
-                    if group is not None and deadline is not None:
-                        settle(None)
-                    group, deadline = g, None
-                if is_fall:
-                    settle(t)
-                    deadline = None
-                elif deadline is None:
-                    deadline = t + interval
-                elif t >= deadline:
-                    out_keys.append(g[:-1])
-                    out_ts.append(deadline)
-                    deadline = t + interval
-            if len(out_ts) >= 65536:
-                yield _frame(keys, out_keys, out_ts)
-                out_keys, out_ts = [], []
-        if group is not None and deadline is not None:
-            settle(None)
-        if out_ts:
-            yield _frame(keys, out_keys, out_ts)
-
-    ship_package(df.sparkSession)
-    return clustered.mapInPandas(chain, schema)
-
-
-def _frame(keys: list[str], key_rows: list[tuple], times: list[int]) -> pd.DataFrame:
-    data = {k: [r[i] for r in key_rows] for i, k in enumerate(keys)}
-    data["alert_ts"] = pd.array(times, dtype="int64")
-    return pd.DataFrame(data)
+    each = runs.groupBy(*keys, group_run.alias("_grp")).agg(
+        F.sort_array(F.collect_list(F.when(~F.col("_fall"), F.col(ts)))).alias("_rises"),
+        F.max(F.when(F.col("_fall"), F.col(ts))).alias("_close")).where(F.size("_rises") > 0)
+
+    def state(deadline: Column, fired: Column) -> Column:
+        return F.struct(deadline.alias("deadline"), fired.alias("fired"))
+
+    def step(s: Column, t: Column) -> Column:
+        return F.when(t >= s["deadline"], state(t + interval, F.array_append(s["fired"], s["deadline"]))).otherwise(s)
+
+    # The first rise sets a deadline; a rise at or after a deadline fires it and sets the next.
+    start = state(F.element_at("_rises", 1) + interval, F.array().cast("array<bigint>"))
+    chained = each.select(*keys, "_close", F.aggregate("_rises", start, step).alias("_s"))
+    # The last one fires unless the fall comes before it.
+    last = F.when(F.col("_close") < F.col("_s.deadline"), F.col("_s.fired")).otherwise(F.array_append("_s.fired", F.col("_s.deadline")))
+    return chained.select(*keys, F.explode(last).alias("alert_ts"))

@@ -3,12 +3,14 @@ search index and a relational table.
 
 Each job encodes the rows with DataFrame expressions, hands them to a
 transport, and returns what the store holds afterwards.  Without a live
-address the transport is the folder-backed store under the session's shared
+address the rows are written as a table, by default under the session's shared
 work folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,17 +54,20 @@ FROM reading_log WHERE {VALID} GROUP BY sensor_id
 
 
 def latest_temp_to_kv(spark: SparkSession, data_dir: str, hash_name: str = "sensor_temp",
-                      store: object | None = None) -> DataFrame:
+                      writer_factory: Callable[[str], object] | None = None, table_dir: str | None = None) -> DataFrame:
     """Set field ``sensor_id`` of hash ``sensor_temp`` to the temp of the
-    sensor's last-arriving valid reading; returns the hash.  ``store`` is a
-    folder-backed store (the default) or any object with ``writer(name)``
-    returning a client with ``set_many`` and ``close``, such as
-    :class:`sensorflow.sinks.kv.RedisHashWriter` behind a factory."""
-    store = store or kv.FileHashStore(scratch_path(spark, "kv"))
+    sensor's last-arriving valid reading; returns the fields and values.
+
+    ``writer_factory(name)`` opens a client with ``set_many`` and ``close``,
+    such as :class:`sensorflow.sinks.kv.RedisHashWriter`.  Without one the
+    hash is a Parquet table named after it in ``table_dir``, written anew."""
     rows = kv.latest_temp_hash(valid_readings(reading_log(spark, data_dir)))
-    kv.write_hash(rows, hash_name, "field", "value", "ord", store=store)
-    # A store that can only be written to has nothing to read back from.
-    return store.read(spark, hash_name) if hasattr(store, "read") else rows.select("field", "value")
+    if writer_factory:
+        kv.write_hash(rows, hash_name, "field", "value", "ord", writer_factory)
+        return rows.select("field", "value")
+    table = f"{table_dir or scratch_path(spark, 'kv')}/{hash_name}"
+    rows.select("field", "value").write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 INDEX_READING_DOCUMENTS_SQL = f"""
@@ -73,17 +78,21 @@ FROM reading_log WHERE {VALID}
 
 
 def index_reading_documents(spark: SparkSession, data_dir: str, index: str = "sensor",
-                            store: object | None = None) -> DataFrame:
+                            writer_factory: Callable[[str], object] | None = None, table_dir: str | None = None) -> DataFrame:
     """Index every valid reading as a document of strings; replays
-    overwrite by id.  Returns the indexed documents with their seq."""
-    store = store or index_sink.FileIndexStore(scratch_path(spark, "index"))
+    overwrite by id.  Returns the documents with their seq.
+
+    ``writer_factory(index)`` opens a client with ``index_many`` and
+    ``close``, such as :class:`sensorflow.sinks.index.ElasticsearchWriter`.
+    Without one the index is a Parquet table named after it in ``table_dir``,
+    written anew."""
     docs = index_sink.reading_documents(valid_readings(reading_log(spark, data_dir)))
-    fields = ["seq", "id", "temp", "ts"]
-    index_sink.write_documents(docs, index, "doc_id", fields, store=store)
-    if not hasattr(store, "read"):
-        return docs.select("seq", "doc_id", "id", "temp", "ts")
-    got = store.read(spark, index, "seq BIGINT, id STRING, temp STRING, ts STRING")
-    return got.select("seq", F.col("_id").alias("doc_id"), "id", "temp", "ts")
+    if writer_factory:
+        index_sink.write_documents(docs, index, "doc_id", ["seq", "id", "temp", "ts"], writer_factory)
+        return docs
+    table = f"{table_dir or scratch_path(spark, 'index')}/{index}"
+    docs.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 UPSERT_SENSOR_TEMP_SQL = f"""

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.parse import split_good_bad
-from sensorflow.operators import windows, words
-from sensorflow.operators.dedupe import RECORD_ID
-from sensorflow.operators.scan import Running
+from sensorflow.operators import alerts, rolling, windows, words
+from sensorflow.operators.dedupe import RECORD_ID, drop_replays
+from sensorflow.operators.routing import in_range
 from sensorflow.plans import topic as topic_jobs
 from sensorflow.session import ensure_state_store, ship_package
 from sensorflow.sources.tables import READING_LOG_SCHEMA, is_valid_reading, stream_table
@@ -22,9 +22,11 @@ from sensorflow.sources.text import line_table_stream
 from sensorflow.sources.topic import kafka_stream, landed_stream
 from sensorflow.streaming.arrivals import ROWS, in_arrival_order
 from sensorflow.streaming.processors import JumpAlert, RunningCount, WallClockRisingAlert, WallClockTimers
-from sensorflow.streaming.carried import run_carried
-from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, has_batches, run_to_files,
-                                         run_until_timers_fire, start_batches)
+from sensorflow.streaming.runner import (StreamOutput, await_done, batch_folder, has_batches, run_every_second,
+                                         run_to_files, run_until_timers_fire, start_batches)
+
+#: Bytes that a core reads in about a second; bounds micro-batches that are committed every second.
+BYTES_PER_CORE = 32 << 20
 
 
 def _out(spark: SparkSession, out: StreamOutput | None, name: str) -> StreamOutput:
@@ -44,16 +46,23 @@ def text_line_stream(spark: SparkSession, data_dir: str, out: StreamOutput | Non
 
 
 def topic_value_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None) -> DataFrame:
-    """Raw record values with their partition and offset, each record once."""
-    recs = landed_stream(spark, data_dir).select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
-    return run_to_files(recs, _out(spark, out, "topic_value_stream"))
+    """Raw record values with their partition and offset, each record once.
+
+    The stream lands every record as it arrives; copies are dropped from the
+    landed table, so no ids are kept between micro-batches."""
+    records = landed_stream(spark, data_dir).select(*RECORD_ID, "value")
+    return drop_replays(run_to_files(records, _out(spark, out, "topic_value_stream")))
 
 
 def checkpointed_reading_ingest(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """``reading_log`` streamed into a table with checkpoints; every row once.
-    Each file is committed on its own, so a restart repeats little."""
-    return run_to_files(readings_stream(spark, data_dir, max_files_per_trigger), _out(spark, out, "reading_ingest"))
+                                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """``reading_log`` streamed into a table; every row once, committed about every second.
+
+    A micro-batch reads up to ``max_bytes_per_trigger`` (by default what all
+    cores read in about a second), and at least one file."""
+    size = max_bytes_per_trigger or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    readings = stream_table(spark, data_dir, "reading_log", READING_LOG_SCHEMA, max_bytes_per_trigger=size)
+    return run_every_second(readings, _out(spark, out, "reading_ingest"))
 
 
 def sql_one_sensor_view(spark: SparkSession, data_dir: str, sensor: str = "sensor_2", view: str = "reading_stream",
@@ -65,35 +74,26 @@ def sql_one_sensor_view(spark: SparkSession, data_dir: str, sensor: str = "senso
     return run_to_files(picked, _out(spark, out, "sql_one_sensor_view"))
 
 
-# -- stateful streams ------------------------------------------------------------
+# -- running results -------------------------------------------------------------
+#
+# The stream lands its rows in a checkpointed table, each exactly once.  The
+# running result is then computed over that table, where a hot key is spread
+# over many tasks; so it is the same however the input was cut into micro-batches.
 
 def stream_word_count(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every token occurrence with its word's running count, emitted per
-    occurrence.  Each micro-batch is counted with the skew-safe scan and
-    continued from the word totals of earlier batches."""
-    toks = words.tokens(line_table_stream(spark, data_dir, max_files_per_trigger), "value", keep=("line_id",))
-    counted = run_carried(toks, ["word"], ["line_id", "pos"],
-                          [Running("running_count", "sum", F.lit(1).cast("bigint"))],
-                          "word string, _s0 bigint", _out(spark, out, "stream_word_count"))
-    return counted.select("line_id", "pos", "word", "running_count")
+    """Every token occurrence with its word's running count."""
+    lines = line_table_stream(spark, data_dir, max_files_per_trigger).select("line_id", "value")
+    landed = run_to_files(lines, _out(spark, out, "stream_word_count"))
+    return words.running_word_count(landed).select("line_id", "pos", "word", "running_count")
 
 
 def temp_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
                     out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Jump alerts over readings read as a stream.  Each micro-batch finds
-    previous temps with the skew-safe scan; a sensor's first reading in a
-    batch compares with the last temp carried from earlier batches."""
-    valid = readings_stream(spark, data_dir, max_files_per_trigger).where(is_valid_reading()).select(
-        "seq", "sensor_id", "temp")
-
-    def alerts_only(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("last_temp").isNotNull()
-                          & (F.abs(F.col("temp") - F.col("last_temp")) > threshold))
-
-    got = run_carried(valid, ["sensor_id"], ["seq"], [Running("last_temp", "prev", F.col("temp"))],
-                      "sensor_id string, _s0 double", _out(spark, out, "temp_jump_alert"), alerts_only)
-    return got.select("seq", "sensor_id", "last_temp", "temp")
+    """Readings more than ``threshold`` away from the sensor's reading before."""
+    valid = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "temp")
+    landed = run_to_files(valid, _out(spark, out, "temp_jump_alert"))
+    return alerts.jump_alert(landed, ["sensor_id"], ["seq"], "temp", threshold).select("seq", "sensor_id", "last_temp", "temp")
 
 
 def temp_jump_alert_stateful(spark: SparkSession, data_dir: str, threshold: float = 10.0,
@@ -115,14 +115,11 @@ def temp_jump_alert_stateful(spark: SparkSession, data_dir: str, threshold: floa
 
 def shard_running_count(spark: SparkSession, data_dir: str, shards: int = 4,
                         out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count per shard ``seq mod shards``; the counts are carried
-    across micro-batches and restarts, and every shard is scanned in
+    """Running count per shard ``seq mod shards``; every shard is scanned in
     parallel even though each holds a quarter of the rows."""
     rows = readings_stream(spark, data_dir, max_files_per_trigger).select(
         "seq", F.pmod(F.col("seq"), F.lit(shards)).cast("int").alias("shard"))
-    got = run_carried(rows, ["shard"], ["seq"], [Running("running_count", "sum", F.lit(1).cast("bigint"))],
-                      "shard int, _s0 bigint", _out(spark, out, "shard_running_count"))
-    return got.select("seq", "shard", "running_count")
+    return rolling.running_count(run_to_files(rows, _out(spark, out, "shard_running_count")), ["shard"], ["seq"])
 
 
 def keyed_running_count_stateful(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
@@ -227,20 +224,20 @@ def ingested_rejects(spark: SparkSession, out: StreamOutput) -> DataFrame:
 
 def topic_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
                      out: StreamOutput | None = None) -> DataFrame:
-    """Jump alerts from the topic: streamed ingest (replays dropped, bad lines
-    to the reject table), then alerts over the ingested readings."""
+    """Jump alerts from the topic: streamed ingest (bad lines to the reject
+    table), then alerts over the ingested readings without their copies."""
     o = _out(spark, out, "topic_jump_alert")
-    readings_dir, _ = ingest_topic(landed_stream(spark, data_dir), o)
-    return topic_jobs.topic_jump_alert_from(_landed(spark, readings_dir, INGESTED_SCHEMA), threshold)
+    readings_dir, _ = land_topic(landed_stream(spark, data_dir), o)
+    return topic_jobs.topic_jump_alert_from(drop_replays(_landed(spark, readings_dir, INGESTED_SCHEMA)), threshold)
 
 
 def topic_rising_alert(spark: SparkSession, data_dir: str, interval_ms: int = 10_000,
                        out: StreamOutput | None = None) -> DataFrame:
     """Rising alerts from the topic: streamed ingest, then the event-time
-    alert over the ingested readings."""
+    alert over the ingested readings without their copies."""
     o = _out(spark, out, "topic_rising_alert")
-    readings_dir, _ = ingest_topic(landed_stream(spark, data_dir), o)
-    return topic_jobs.topic_rising_alert_from(_landed(spark, readings_dir, INGESTED_SCHEMA), interval_ms)
+    readings_dir, _ = land_topic(landed_stream(spark, data_dir), o)
+    return topic_jobs.topic_rising_alert_from(drop_replays(_landed(spark, readings_dir, INGESTED_SCHEMA)), interval_ms)
 
 
 def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor: str = "sensor_2",
@@ -342,77 +339,52 @@ def rolling_min_reduce_stream(spark: SparkSession, data_dir: str, out: StreamOut
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each streamed reading's ts with the sensor's lowest temp so far."""
     rows = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "ts", "temp")
-    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("min_temp", "min", F.col("temp"))],
-                      "sensor_id string, _s0 double", _out(spark, out, "rolling_min_stream"))
-    return got.select("seq", "sensor_id", "ts", "min_temp")
+    landed = run_to_files(rows, _out(spark, out, "rolling_min_stream"))
+    return rolling.rolling_min(landed, ["sensor_id"], ["seq"]).select("seq", "sensor_id", "ts", "min_temp")
 
 
 def max_temp_reading_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """For each streamed in-range reading, the sensor's hottest reading so far
     (the earliest on ties)."""
-    from sensorflow.operators.routing import in_range
-
     rows = _valid_stream(spark, data_dir, max_files_per_trigger).where(in_range("temp", 0.0, 100.0)).select(
         "seq", "sensor_id", "ts", "temp")
-    best = F.struct(F.col("temp").alias("v"), (-F.col("seq")).alias("o"), F.col("ts").alias("t"))
-    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("_best", "max", best)],
-                      "sensor_id string, _s0 struct<v:double,o:bigint,t:bigint>",
-                      _out(spark, out, "max_temp_reading_stream"))
-    return got.select("seq", "sensor_id", (-F.col("_best.o")).alias("best_seq"), F.col("_best.t").alias("best_ts"),
-                      F.col("_best.v").alias("best_temp"))
+    landed = run_to_files(rows, _out(spark, out, "max_temp_reading_stream"))
+    best = rolling.rolling_max_by(landed, ["sensor_id"], "seq", "temp", ["ts"])
+    return best.select("seq", "sensor_id", "best_seq", "best_ts", "best_temp")
+
+
+def _keyed_readings(spark: SparkSession, data_dir: str, out: StreamOutput, max_files_per_trigger: int | None) -> DataFrame:
+    rows = readings_stream(spark, data_dir, max_files_per_trigger).where(F.col("sensor_id").isNotNull())
+    return run_to_files(rows.select("seq", "sensor_id"), out)
 
 
 def keyed_running_count_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Streamed readings numbered 1, 2, 3, ... per sensor."""
-    rows = readings_stream(spark, data_dir, max_files_per_trigger).where(F.col("sensor_id").isNotNull()).select(
-        "seq", "sensor_id")
-    got = run_carried(rows, ["sensor_id"], ["seq"], [Running("running_count", "sum", F.lit(1).cast("bigint"))],
-                      "sensor_id string, _s0 bigint", _out(spark, out, "keyed_running_count_stream"))
-    return got.select("seq", "sensor_id", "running_count")
+    landed = _keyed_readings(spark, data_dir, _out(spark, out, "keyed_running_count_stream"), max_files_per_trigger)
+    return rolling.running_count(landed, ["sensor_id"], ["seq"])
 
 
 def count_changelog_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The running count per sensor as retract/add rows, from a stream."""
-    counted = keyed_running_count_stream(spark, data_dir, out, max_files_per_trigger)
-    k = F.col("running_count")
-    changes = F.when(k > 1, F.array(F.struct(F.lit(False).alias("is_add"), (k - 1).alias("cnt")),
-                                    F.struct(F.lit(True).alias("is_add"), k.alias("cnt")))) \
-               .otherwise(F.array(F.struct(F.lit(True).alias("is_add"), k.alias("cnt"))))
-    return counted.select("seq", "sensor_id", F.explode(changes).alias("c")).select(
-        "seq", "sensor_id", "c.is_add", "c.cnt")
+    landed = _keyed_readings(spark, data_dir, _out(spark, out, "count_changelog_stream"), max_files_per_trigger)
+    return rolling.count_changelog(landed, ["sensor_id"], ["seq"])
 
 
 def avg_temp_changelog_stream(spark: SparkSession, data_dir: str, out: StreamOutput | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The running rounded mean per sensor as a retract changelog, from a
-    stream: the carried state is the exact sum of hundredths and the count."""
-    from sensorflow.operators.rolling import cents, half_up_mean
-
-    rows = _valid_stream(spark, data_dir, max_files_per_trigger).select(
-        "seq", "sensor_id", cents(F.col("temp")).alias("c"))
-    got = run_carried(rows, ["sensor_id"], ["seq"],
-                      [Running("_s", "sum", F.col("c")), Running("_n", "sum", F.lit(1).cast("bigint"))],
-                      "sensor_id string, _s0 bigint, _s1 bigint", _out(spark, out, "avg_changelog_stream"))
-    cur = half_up_mean(F.col("_s"), F.col("_n"))
-    prev = half_up_mean(F.col("_s") - F.col("c"), F.col("_n") - 1)
-    changes = (F.when(F.col("_n") == 1, F.array(F.struct(F.lit(True).alias("is_add"), cur.alias("v"))))
-               .when(prev != cur, F.array(F.struct(F.lit(False).alias("is_add"), prev.alias("v")),
-                                          F.struct(F.lit(True).alias("is_add"), cur.alias("v"))))
-               .otherwise(F.array().cast("array<struct<is_add:boolean,v:double>>")))
-    return got.select("seq", "sensor_id", F.explode(changes).alias("x")).select(
-        "seq", "sensor_id", "x.is_add", F.col("x.v").alias("avg_temp"))
+    """The running rounded mean per sensor as a retract changelog, from a stream."""
+    rows = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "temp")
+    landed = run_to_files(rows, _out(spark, out, "avg_changelog_stream"))
+    return rolling.avg_changelog(landed, ["sensor_id"], ["seq"]).select("seq", "sensor_id", "is_add", "avg_temp")
 
 
 def count_window_min_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2,
                             out: StreamOutput | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """On every 2nd streamed reading of a sensor, the lowest temp of its last
-    10; windows spanning micro-batches use the rows carried from earlier ones."""
-    from sensorflow.streaming.carried import run_count_window
-
+    """On every 2nd streamed reading of a sensor, the lowest temp of its last 10."""
     rows = _valid_stream(spark, data_dir, max_files_per_trigger).select("seq", "sensor_id", "temp")
-    got = run_count_window(rows, ["sensor_id"], "seq", "temp", size, slide, "min", "min_temp",
-                           _out(spark, out, "count_window_stream"))
-    return got.select("seq", "sensor_id", "min_temp")
+    landed = run_to_files(rows, _out(spark, out, "count_window_stream"))
+    framed = windows.count_window(landed, ["sensor_id"], ["seq"], size, slide, {"min_temp": ("min", F.col("temp"))})
+    return framed.select("seq", "sensor_id", "min_temp")

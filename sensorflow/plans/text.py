@@ -60,9 +60,9 @@ def running_word_count(spark: SparkSession, data_dir: str, buckets: int | None =
     return out.select("line_id", "pos", "word", "running_count")
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, k: int = 1 << 16) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
     """Estimated distinct tokens (within 2%) and the exact token count."""
-    return words.approx_distinct_words(text_lines(spark, data_dir), "value", k)
+    return words.approx_distinct_words(text_lines(spark, data_dir), "value", lg_k)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0.005,

@@ -6,12 +6,9 @@ reading again overwrites its document instead of adding one.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import java_double_text
@@ -32,40 +29,6 @@ def reading_documents(readings: DataFrame) -> DataFrame:
         java_double_text("temp").alias("temp"), F.col("ts").cast("string").alias("ts"))
 
 
-class FileIndexStore:
-    """An index kept as JSON-lines files in a folder; reading keeps one
-    document per id, as an index that overwrites by id does."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def writer(self, index: str) -> "FileIndexWriter":
-        return FileIndexWriter(self.folder, index)
-
-    def write_frame(self, docs: DataFrame, index: str, id_col: str, fields: list[str]) -> None:
-        """Append documents with Spark's JSON writer."""
-        docs.select(F.lit(index).alias("_index"), F.col(id_col).alias("_id"), *fields) \
-            .write.mode("append").json(self.folder)
-
-    def read(self, spark: SparkSession, index: str, schema: str) -> DataFrame:
-        raw = spark.read.schema(f"_index STRING, _id STRING, {schema}").json(self.folder)
-        return raw.where(F.col("_index") == index).dropDuplicates(["_id"]).drop("_index")
-
-
-class FileIndexWriter:
-    def __init__(self, folder: str, index: str):
-        os.makedirs(folder, exist_ok=True)
-        self.fh = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.json"), "w", encoding="utf-8")
-        self.index = index
-
-    def index_many(self, docs: Iterable[tuple[str, dict]]) -> None:
-        for doc_id, doc in docs:
-            self.fh.write(json.dumps({"_index": self.index, "_id": doc_id, **doc}) + "\n")
-
-    def close(self) -> None:
-        self.fh.close()
-
-
 class ElasticsearchWriter:
     """Bulk ``index`` requests by id through the ``elasticsearch`` client."""
 
@@ -86,15 +49,9 @@ class ElasticsearchWriter:
 
 
 def write_documents(docs: DataFrame, index: str, id_col: str, fields: list[str],
-                    writer_factory: Callable[[str], object] | None = None, store: object | None = None) -> None:
-    """Index ``fields`` of every row under its ``id_col``: through a store's
-    own DataFrame writer when it has one, else with one bulk client per
-    partition from the executors."""
-    if store is not None and hasattr(store, "write_frame"):
-        store.write_frame(docs, index, id_col, fields)
-        return
-    if writer_factory is None:
-        writer_factory = store.writer
+                    writer_factory: Callable[[str], object]) -> None:
+    """Index ``fields`` of every row under its ``id_col`` from the executors,
+    with one bulk client ``writer_factory(index)`` per partition."""
     ship_package(docs.sparkSession)
     rows = docs.select(id_col, *fields)
 

@@ -8,12 +8,9 @@ part of the input (a retried task, a re-run batch) leaves the same hash.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import java_double_text
@@ -26,45 +23,6 @@ def latest_per_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame
     return df.groupBy(key).agg(best.alias("_b")).select(key, F.col("_b.v").alias(value), F.col("_b.o").alias(order))
 
 
-class FileHashStore:
-    """A hash store kept as JSON-lines files in a folder.
-
-    Each writer appends its own file; reading keeps, per field, the write with
-    the highest order, which is what a conditional ``HSET`` leaves.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def writer(self, name: str) -> "FileHashWriter":
-        return FileHashWriter(self.folder, name)
-
-    def write_frame(self, rows: DataFrame, name: str) -> None:
-        """Append ``(field, value, ord)`` rows with Spark's JSON writer."""
-        rows.select(F.lit(name).alias("hash"), F.col("f").alias("field"), F.col("v").alias("value"),
-                    F.col("o").alias("ord")).write.mode("append").json(self.folder)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        raw = spark.read.schema("hash STRING, field STRING, value STRING, ord BIGINT").json(self.folder)
-        raw = raw.where(F.col("hash") == name)
-        return latest_per_key(raw, "field", "value", "ord").select("field", "value")
-
-
-class FileHashWriter:
-    def __init__(self, folder: str, name: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{uuid.uuid4().hex}.json")
-        self.name = name
-        self.fh = open(self.path, "w", encoding="utf-8")
-
-    def set_many(self, items: Iterable[tuple[str, str, int]]) -> None:
-        for field, value, order in items:
-            self.fh.write(json.dumps({"hash": self.name, "field": field, "value": value, "ord": order}) + "\n")
-
-    def close(self) -> None:
-        self.fh.close()
-
-
 # Redis keeps the order of the last write in a companion hash; the script
 # replaces a field only with a write of a higher order.
 _SET_IF_NEWER = """
@@ -102,17 +60,11 @@ class RedisHashWriter:
 
 
 def write_hash(df: DataFrame, name: str, field_col: str, value_col: str, order_col: str,
-               writer_factory: Callable[[str], object] | None = None, store: object | None = None) -> None:
-    """Write ``(field, value, order)`` rows into hash ``name``: through a
-    store's own DataFrame writer when it has one, else with one client per
-    partition from the executors."""
+               writer_factory: Callable[[str], object]) -> None:
+    """Write ``(field, value, order)`` rows into hash ``name`` from the
+    executors, with one client ``writer_factory(name)`` per partition."""
     rows = df.select(F.col(field_col).alias("f"), F.col(value_col).cast("string").alias("v"),
                      F.col(order_col).cast("bigint").alias("o"))
-    if store is not None and hasattr(store, "write_frame"):
-        store.write_frame(rows, name)
-        return
-    if writer_factory is None:
-        writer_factory = store.writer
     ship_package(df.sparkSession)
 
     def per_partition(it: Iterator) -> None:

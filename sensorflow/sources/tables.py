@@ -57,8 +57,8 @@ def valid_readings(df: DataFrame, id_col: str = "sensor_id", ts_col: str = "ts",
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream.
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a file stream, in micro-batches of up to so many files or bytes.
 
     The landed tables are single files in a shared folder, so the stream reads
     the folder and keeps only files of this table.
@@ -66,6 +66,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = table_path(data_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)

@@ -78,7 +78,18 @@ def run_to_files(df: DataFrame, out: StreamOutput, fmt: str = "parquet", timeout
     """Run a stream over all available input into ``out`` and return the
     committed output as a batch DataFrame."""
     await_done(start_file_sink(df, out, fmt), timeout_s)
-    return df.sparkSession.read.format(fmt).load(out.path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(out.path)
+
+
+def run_every_second(df: DataFrame, out: StreamOutput) -> DataFrame:
+    """As :func:`run_to_files`, with a micro-batch about every second instead
+    of one after the other."""
+    query = start_file_sink(df, out, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return df.sparkSession.read.schema(df.schema).parquet(out.path)
 
 
 def run_until_timers_fire(df: DataFrame, out: StreamOutput, wait_s: float, fmt: str = "parquet",

@@ -6,10 +6,9 @@ import os
 import pytest
 
 from sensorflow.operators.scan import Running, running
-from sensorflow.plans import readings, sinks, streams, topic
+from sensorflow.plans import readings, streams, topic
 from sensorflow.sinks.jdbc import upsert_sql
 from sensorflow.sources.text import text_scan
-from sensorflow.streaming.carried import run_carried, run_count_window
 from sensorflow.streaming.runner import StreamOutput, run_to_files
 from pyspark.sql import functions as F
 
@@ -37,14 +36,12 @@ def test_rows_without_a_key_stay(spark):
 
 
 def test_stream_without_input_is_empty(spark, tmp_dir):
-    schema = "seq BIGINT, k STRING, v DOUBLE"
-    os.makedirs(f"{tmp_dir}/in")
-    stream = spark.readStream.schema(schema).parquet(f"{tmp_dir}/in")
-    specs = [Running("n", "sum", F.lit(1).cast("bigint"))]
-    out = run_carried(stream, ["k"], ["seq"], specs, "k STRING, _s0 BIGINT", StreamOutput.fresh(spark, "none"))
-    assert out.collect() == [] and "n" in out.columns
-    out = run_count_window(stream, ["k"], "seq", "v", 3, 1, "min", "low", StreamOutput.fresh(spark, "none"))
-    assert out.collect() == [] and out.columns == ["seq", "k", "low"]
+    for table in ("reading_log", "text_lines", "sensor_messages"):
+        os.makedirs(f"{tmp_dir}/{table}.parquet")
+    for job in (streams.stream_word_count, streams.temp_jump_alert, streams.count_window_min_stream,
+                streams.avg_temp_changelog_stream, streams.checkpointed_reading_ingest, streams.topic_value_stream,
+                streams.topic_jump_alert):
+        assert job(spark, tmp_dir).collect() == [], job.__name__
 
 
 def test_side_outputs_and_rejects_are_written(spark, sf01, tmp_dir):
@@ -55,22 +52,6 @@ def test_side_outputs_and_rejects_are_written(spark, sf01, tmp_dir):
     assert bad.count() == topic.reject_bad_lines(spark, sf01, f"{tmp_dir}/quarantine").count() > 0
 
 
-def test_store_that_only_writes(spark, sf01):
-    class WriteOnlyStore:
-        """Takes values and keeps none."""
-
-        def writer(self, name):
-            return self
-
-        def set_many(self, *args):
-            pass
-
-        def close(self):
-            pass
-
-    assert sinks.latest_temp_to_kv(spark, sf01, store=WriteOnlyStore()).columns == ["field", "value"]
-
-
 def test_upsert_statement_by_database():
     assert upsert_sql("jdbc:mysql://h/d", "t", "s", "id", "temp") == (
         "INSERT INTO t (id, temp) SELECT id, temp FROM s ON DUPLICATE KEY UPDATE temp = VALUES(temp)")

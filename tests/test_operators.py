@@ -1,7 +1,5 @@
 """Operators on small hand-built inputs, including the boundary cases."""
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -158,17 +156,6 @@ def test_rising_alert_on_one_long_run(spark):
     assert got == sorted(rising_model(rows, 10_000))
 
 
-def test_continued_scan_joins_rows_on_key_and_bucket_only(spark):
-    rows = spark.createDataFrame([("a", 3, 5.0), ("a", 4, 1.0), (None, 5, 2.0), ("b", 6, 9.0)], "k string, seq long, v double")
-    prior = spark.createDataFrame([("a", 2, 7.0), (None, 1, 4.0), ("c", 8, 6.0)], "k string, _s0 bigint, _s1 double")
-    specs = [scan.Running("n", "sum", F.lit(1).cast("bigint")), scan.Running("last", "prev", F.col("v"))]
-    out, totals = scan.continued(rows, ["k"], ["seq"], specs, prior, buckets=3)
-    assert sorted((r.seq, r.n, r["last"]) for r in out.collect()) == [(3, 3, 7.0), (4, 4, 5.0), (5, 2, 4.0), (6, 1, None)]
-    assert {(r.k, r._s0, r._s1) for r in totals.collect()} == {("a", 4, 1.0), (None, 2, 2.0), ("b", 1, 9.0), ("c", 8, 6.0)}
-    joins = re.findall(r"Join .*", out._jdf.queryExecution().optimizedPlan().toString())
-    assert joins and all("_key" in j and "_bkt" in j for j in joins)
-
-
 def test_connect_map_shapes(spark):
     df = readings(spark, [(1, 0, 35.0), (2, 0, 20.0)])
     b = routing.split_branches(df)

@@ -1,35 +1,56 @@
 """Sinks: replays leave stores unchanged, CSV round trips, topics refuse loops."""
 
+import glob
+import json
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import files, sinks
-from sensorflow.sinks import index as index_sink
-from sensorflow.sinks import kv
 from sensorflow.sinks.csv import write_csv
 from sensorflow.sinks.jdbc import merge_latest
 from sensorflow.sinks.topic import publish
 from sensorflow.sources.tables import reading_log, valid_readings
 
 
-def test_kv_hash_is_replay_safe(spark, sf01, tmp_dir):
-    store = kv.FileHashStore(f"{tmp_dir}/kv")
-    first = sinks.latest_temp_to_kv(spark, sf01, store=store)
-    want = sorted(first.collect())
-    # Replay an older part of the input after the full run.
-    early = valid_readings(reading_log(spark, sf01)).orderBy("seq").limit(5000)
-    kv.write_hash(kv.latest_temp_hash(early), "sensor_temp", "field", "value", "ord", store=store)
-    # The per-partition client path leaves the same hash too.
-    kv.write_hash(kv.latest_temp_hash(early), "sensor_temp", "field", "value", "ord", store.writer)
-    assert sorted(store.read(spark, "sensor_temp").collect()) == want
-
-
-def test_index_replay_adds_no_documents(spark, sf01, tmp_dir):
-    store = index_sink.FileIndexStore(f"{tmp_dir}/idx")
-    n = sinks.index_reading_documents(spark, sf01, store=store).count()
-    again = sinks.index_reading_documents(spark, sf01, store=store)
-    assert again.count() == n == valid_readings(reading_log(spark, sf01)).count()
-    assert again.select("doc_id").distinct().count() == n
+def line_clients(folder):
+    """Opens clients that note what they are sent, one JSON line an item."""
+
+    class LineClient:
+        def __init__(self, name):
+            self.file = open(f"{folder}/{name}-{uuid.uuid4().hex}", "w")
+
+        def set_many(self, items):
+            self.file.writelines(json.dumps(i) + "\n" for i in items)
+
+        index_many = set_many
+
+        def close(self):
+            self.file.close()
+
+    return LineClient
+
+
+def sent(folder, name):
+    return [json.loads(line) for path in glob.glob(f"{folder}/{name}-*") for line in open(path)]
+
+
+def test_latest_temps_as_a_table_and_through_clients(spark, sf01, tmp_dir):
+    first = sorted(sinks.latest_temp_to_kv(spark, sf01, table_dir=f"{tmp_dir}/kv").collect())
+    assert first and sorted(sinks.latest_temp_to_kv(spark, sf01, table_dir=f"{tmp_dir}/kv").collect()) == first
+    sinks.latest_temp_to_kv(spark, sf01, writer_factory=line_clients(tmp_dir))
+    assert sorted((f, v) for f, v, _ in sent(tmp_dir, "sensor_temp")) == [tuple(r) for r in first]
+
+
+def test_documents_as_a_table_and_through_clients(spark, sf01, tmp_dir):
+    want = valid_readings(reading_log(spark, sf01)).count()
+    for _ in range(2):  # replays add no documents
+        docs = sinks.index_reading_documents(spark, sf01, table_dir=f"{tmp_dir}/index")
+        assert docs.count() == docs.select("doc_id").distinct().count() == want
+    sinks.index_reading_documents(spark, sf01, writer_factory=line_clients(tmp_dir))
+    got = {i: (d["seq"], d["id"], d["temp"], d["ts"]) for i, d in sent(tmp_dir, "sensor")}
+    assert got == {r.doc_id: (r.seq, r.id, r.temp, r.ts) for r in docs.collect()}
 
 
 def test_upsert_twice_gives_the_same_table(spark):

@@ -1,6 +1,8 @@
 """Streams: the same rows however the input is cut into micro-batches, and no
 loss or repeat across stops and restarts."""
 
+import glob
+
 import compare
 from pyspark.sql import functions as F
 
@@ -57,6 +59,14 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf01, tmp_dir):
     assert again.exceptAll(src).count() == 0 and src.exceptAll(again).count() == 0
 
 
+def test_ingest_commits_bounded_micro_batches(spark, sf01, tmp_dir):
+    data = split_table(spark, sf01, tmp_dir, "reading_log", "seq", 3)
+    out = StreamOutput(f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
+    got = streams.checkpointed_reading_ingest(spark, data, out, max_bytes_per_trigger=1)
+    assert got.count() == spark.read.parquet(f"{sf01}/reading_log.parquet").count()
+    assert len(glob.glob(f"{tmp_dir}/checkpoint/commits/[0-9]*")) >= 3
+
+
 def test_shard_counts_continue_after_restart(spark, sf01, tmp_dir):
     src = spark.read.parquet(f"{sf01}/reading_log.parquet")
     cut = src.approxQuantile("seq", [0.4], 0.0)[0]

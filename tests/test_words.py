@@ -18,12 +18,10 @@ def test_distinct_estimate_within_two_percent(spark, sf01):
     got = text.approx_distinct_words(spark, sf01).first()
     assert abs(got.distinct_words - len(exact)) <= 0.02 * len(exact)
     assert got.tokens == sum(exact.values())
-    small = text.approx_distinct_words(spark, sf01, k=2048).first()
-    assert abs(small.distinct_words - len(exact)) <= 0.12 * len(exact)
-    lines = spark.read.parquet(f"{sf01}/text_lines.parquet").repartition(9)
-    merged = words.approx_distinct_words(lines, k=2048, merge_groups=3).first()
-    flat = words.approx_distinct_words(lines, k=2048, merge_groups=1).first()
-    assert merged == flat
+    small = text.approx_distinct_words(spark, sf01, lg_k=10).first()
+    assert abs(small.distinct_words - len(exact)) <= 0.15 * len(exact)
+    none = words.approx_distinct_words(spark.createDataFrame([], "value string")).first()
+    assert (none.distinct_words, none.tokens) == (0.0, 0)
 
 
 def test_frequent_words_bounds(spark, sf01):
