@@ -16,34 +16,41 @@ STEPS = 20
 RATE = 8.0
 DECAY = 0.002
 
-#: Invented URLs with 1 for those to block; the model learns from these alone.
-LABELLED_URLS = [
-    ("https://casino-royal.example.net/play/1", 1), ("http://www.best-casino.example.com/slots", 1),
-    ("https://win-big-casino.example.org/bonus", 1), ("http://poker-win.example.com/free-chips", 1),
-    ("https://jackpot-win.example.net/slots/77", 1), ("http://bet-bonus.example.org/odds/3", 1),
-    ("https://adult-x.example.org/video/9", 1), ("http://www.adult-x.example.net/cams/2", 1),
-    ("https://xxx-adult.example.com/watch/12", 1), ("http://porn-x.example.net/watch/44", 1),
-    ("https://sex-cams.example.org/live", 1), ("http://m.adult-video.example.com/gallery/5", 1),
-    ("https://spam-farm.example.com/article/1", 1), ("http://link-farm.example.net/page/8", 1),
-    ("https://www.spam-links.example.org/buy", 1), ("http://cheap-pills.example.com/order/3", 1),
-    ("https://pills-online.example.net/viagra", 1), ("http://warez-crack.example.org/keygen", 1),
-    ("https://free-crack.example.com/download/serial", 1), ("http://torrent-warez.example.net/get/6", 1),
-    ("https://news.example.com/en/2024/city-council", 0), ("http://www.library.example.org/catalog/881", 0),
-    ("https://blog.gardening.example.net/tomatoes", 0), ("http://science.example.org/papers/302", 0),
-    ("https://university.example.com/courses/history", 0), ("http://m.weather.example.net/forecast/5", 0),
-    ("https://www.museum.example.org/exhibits/14", 0), ("http://recipes.example.com/soup/27.html", 0),
-    ("https://docs.software.example.net/guide/install", 0), ("http://forum.cycling.example.org/thread/190", 0),
-    ("https://health.example.com/en/sleep-advice", 0), ("http://travel.example.net/es/guia/9", 0),
-    ("https://www.theatre.example.com/fr/programme?page=2", 0), ("http://maps.example.org/de/stadt/7#top", 0),
-    ("https://school.example.net/en/4417", 0), ("http://blog.thereading.example.com/en/31330.html", 0),
-    ("https://music.example.org/fr/8210/", 0), ("http://history.example.net/de/21568?utm_source=feed", 0),
-    ("https://m.station.example.com/es/7470", 0), ("http://nature.example.org/en/3862/", 0),
-    # Ordinary paths under unwanted hosts: the host has to tell.
-    ("https://blog.casino-bonus.example.net/fr/29224/", 1), ("http://casino-win.example.org/en/512.html", 1),
-    ("https://www.adult-x.example.com/en/11130", 1), ("http://adult-cams.example.net/es/78?page=2&ref=x", 1),
-    ("http://spam-farm.example.net/de/33767/", 1), ("https://m.spam-offers.example.com/en/9#top", 1),
-    ("https://free-bets.example.org/en/4?utm_source=feed", 1), ("http://cheap-pills.example.net/fr/620", 1),
-]
+#: Invented hosts to block: gambling, pornography, medicine without prescription, pirated software, fraud.
+UNWANTED_HOSTS = """
+royalcasino.com casinoplanet.net online-casino-slots.com mycasino777.org pokerstakes.net texas-poker-room.com
+jackpotcity-slots.net megaslots.com luckyroulette.org blackjack-bonus.com sportsbetting-odds.net betking365.com
+bestbet-tips.org bingo-jackpots.com lotto-winners.net
+pornvideos.com hotporn.net free-porn-tube.org xxxmovies.com xxx-clips.net sexcams.com live-sex-chat.org
+sexshop-toys.net adultdating.com adult-movies.org nudegirls.net nude-webcams.com escorts-city.com erotic-stories.net
+viagra-online.com buyviagra.net cialis-discount.org generic-pills.com diet-pills-shop.net no-prescription-pharmacy.com
+pharmacy-discount-meds.org tramadol-overnight.net weightloss-miracle.com
+warez-downloads.com crackedsoftware.net keygen-serials.org torrent-movies.com full-crack-download.net nulled-scripts.org
+replica-watches.com fake-rolex.net cheapreplicabags.org payday-loans-now.com fast-cash-loans.net get-rich-quick.org
+bitcoin-doubler.com crypto-giveaway.net free-iphone-winner.com claim-your-prize.org buy-backlinks.com seo-link-building.net
+buy-followers-likes.com account-verify-login.net
+""".split()
+
+#: Invented hosts to allow.
+ORDINARY_HOSTS = """
+citynews.com dailyherald.net the-evening-post.com weatherforecast.org public-library.org university-press.com
+historymuseum.org art-gallery.net townhall.org primaryschool.net science-journal.org physics-lectures.com
+mathforum.net gardening-tips.com tomato-recipes.net bakery-blog.com slowcooking.org restaurant-guide.com
+cycling-club.org football-results.net chess-openings.com mountain-hiking.org railway-station.com travel-diary.net
+hotel-reviews.com airport-maps.org software-docs.com python-tutorials.net opensource-project.org database-handbook.com
+health-advice.org hospital-info.net childrens-books.com poetry-archive.org film-reviews.net classical-music.com
+guitar-lessons.org photography-forum.net architecture-today.com furniture-makers.org car-repair.net electric-bikes.com
+bird-watching.org wildlife-park.net ocean-research.com climate-data.org farmers-market.com village-church.net
+law-review.org parliament-records.com economics-letters.net small-business-help.com job-interviews.org knitting-patterns.net
+dog-training.com veterinary-clinic.org language-courses.net dictionary-online.com encyclopedia-pages.org family-history.com
+""".split()
+
+#: Paths that both kinds share: the host has to tell.
+PATHS = ["/", "/index.html", "/en/articles/12", "/2024/05/today", "/page?id=7", "/fr/contact", "/blog/post-3.html"]
+
+#: Labelled URLs, 1 for those to block; the model learns from these alone.
+LABELLED_URLS = [(f"https://{start}{host}{PATHS[i % len(PATHS)]}", label)
+                 for label, hosts in ((1, UNWANTED_HOSTS), (0, ORDINARY_HOSTS)) for i, host in enumerate(hosts) for start in ("", "www.")]
 
 #: Host (with all its subdomains), beginning of the path, verdict.
 Rule = tuple[str, str, str]

@@ -163,7 +163,7 @@ def test_vector_search(spark):
 
 def test_url_verdicts(spark):
     rules = [("org", "/", "allow"), ("example.org", "/en/1", "block")]
-    urls = ["http://A.Example.ORG/en/17?x=1", "https://example.org/en/2#a", "http://x.example.org?y", "http://notexample.org/en/1", "nothing", None, "http://casino-win.example.net/en/3", "http://garden.example.net/en/3"]
+    urls = ["http://A.Example.ORG/en/17?x=1", "https://example.org/en/2#a", "http://x.example.org?y", "http://notexample.org/en/1", "nothing", None, "http://grandcasino-vip.com/en/3", "http://village-school.org/en/3"]
     found = {r.page_id: tuple(r)[1:5] for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING"), rules).collect()}
     assert found[0] == ("a.example.org", "/en/17", "example.org/en/1", "block")
     assert found[1] == ("example.org", "/en/2", "org/", "allow")
@@ -171,3 +171,33 @@ def test_url_verdicts(spark):
     assert found[3][2:] == ("org/", "allow")
     assert found[4][:3] == found[5][:3] == ("", "", None)
     assert found[6][3] == "block" and found[7][3] == "allow"
+
+
+def test_url_rules_against_plain_matching(spark):
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")]
+    rnd = random.Random(5)
+    pick = lambda *parts: "".join(rnd.choice(p) for p in parts)
+    urls = [pick(["http://", "HTTPS://", "", "a://b://"], ["", "www.", "x.y."], ["example", "Example", "notexample"], [".org", ".com", ".ORG", "org", ".org."],
+                 ["", "/", "/es/", "/en/1", "/en/17/a", "/de", "/de/x", "?a=/es/", "#/es/"], ["", "?q", "#t", "/z\n"]) for _ in range(400)]
+    pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls + urls[:20])], "page_id BIGINT, url STRING, host STRING")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert len(found) == 420
+    for i, url in enumerate(urls + urls[:20]):
+        rest = url.split("://", 1)[1] if "://" in url else ""
+        end = min([rest.index(c) for c in "/?#" if c in rest], default=len(rest))
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fits = [(len(h + p), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        best = max(fits, default=(0, None, None))
+        assert (found[i].host, found[i].path, found[i].rule) == (host, path, best[1]), url
+        assert best[2] in (None, found[i].verdict)
+    assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_urls_of_unseen_hosts(spark):
+    # Hosts made up for the test; none is in the labelled table.
+    unwanted = ["grandcasino-vip.com", "poker-night.net", "crackz-keygen.com", "adult-webcam.net", "instant-payday-cash.com"]
+    ordinary = ["morning-news.net", "village-school.org", "essex-history.org", "county-hospital.org", "rain-forecast.net", "novel-reviews.com"]
+    assert not set(unwanted + ordinary) & set(url_filter.UNWANTED_HOSTS + url_filter.ORDINARY_HOSTS)
+    pages = spark.createDataFrame([(h, f"https://{h}/en/{i}") for i, h in enumerate(unwanted + ordinary)], "page_id STRING, url STRING")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, []).collect()}
+    assert {h for h in found if found[h] == "block"} == set(unwanted)
