@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.parse import split_good_bad
+from sensorflow.functions.parse import split_good_bad, with_parsed
 from sensorflow.functions.text import java_double_text, trimmed_split
 from sensorflow.operators import alerts, windows
 from sensorflow.operators.dedupe import RECORD_ID, drop_replays
@@ -63,14 +63,21 @@ def parse_records(records: DataFrame, strict: bool = False, keep: tuple[str, ...
 PARSE_SENSOR_LINES_SQL = f"SELECT msg_partition, msg_offset, sensor_id, ts, temp FROM ({GOOD_SQL})"
 
 
-def parse_sensor_lines(spark: SparkSession, data_dir: str, strict: bool = False, rejects_dir: str | None = None) -> DataFrame:
-    """Readings parsed from distinct records.  Bad lines go to ``rejects_dir``
-    (by default a new folder) with their raw value; ``strict`` fails the job on
-    the first of them instead."""
-    good, bad = parse_records(_records(spark, data_dir), strict=strict)
-    if not strict:
-        bad.select("msg_partition", "msg_offset", "value").write.parquet(rejects_dir or scratch_path(spark, "rejects"))
-    return good.select("msg_partition", "msg_offset", "sensor_id", "ts", "temp")
+def parse_sensor_lines(spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Readings parsed from distinct records.
+
+    Readings and bad lines are written in one pass to ``out_dir`` (by default
+    a new folder): readings under ``ok=true``, bad lines with their raw value
+    under ``ok=false``.  ``strict`` fails the job on the first bad line
+    instead and writes nothing."""
+    if strict:
+        good, _ = parse_records(_records(spark, data_dir), strict=True)
+        return good.select(*RECORD_ID, "sensor_id", "ts", "temp")
+    lines = with_parsed(_records(spark, data_dir).select(*RECORD_ID, "value"))
+    lines = drop_replays(lines.select(*RECORD_ID, "_parsed.*", F.when(~F.col("_parsed.ok"), F.col("value")).alias("value")))
+    out_dir = out_dir or scratch_path(spark, "parsed-lines")
+    lines.write.mode("overwrite").partitionBy("ok").parquet(out_dir)
+    return spark.read.schema(lines.schema).parquet(out_dir).where("ok").select(*RECORD_ID, "sensor_id", "ts", "temp")
 
 
 REJECT_BAD_LINES_SQL = f"SELECT msg_partition, msg_offset, value FROM ({PARSED_SQL}) WHERE NOT ok"

@@ -8,7 +8,9 @@ import pytest
 from sensorflow.operators.scan import Running, running
 from sensorflow.plans import readings, streams, topic
 from sensorflow.sinks.jdbc import upsert_sql
+from sensorflow.sources.tables import MESSAGE_SCHEMA
 from sensorflow.sources.text import text_scan
+from sensorflow.sources.topic import from_kafka_frame
 from sensorflow.streaming.runner import StreamOutput, run_to_files
 from pyspark.sql import functions as F
 
@@ -47,11 +49,28 @@ def test_stream_without_input_is_empty(spark, tmp_dir):
 def test_side_outputs_and_rejects_are_written(spark, sf01, tmp_dir):
     readings.side_output_high_low(spark, sf01, f"{tmp_dir}/sides")
     assert len([d for d in os.listdir(f"{tmp_dir}/sides") if d.startswith("branch=")]) == 2
-    topic.parse_sensor_lines(spark, sf01, rejects_dir=f"{tmp_dir}/bad")
-    bad = spark.read.parquet(f"{tmp_dir}/bad")
+    topic.parse_sensor_lines(spark, sf01, out_dir=f"{tmp_dir}/lines")
+    bad = spark.read.parquet(f"{tmp_dir}/lines/ok=false")
     assert bad.count() == topic.reject_bad_lines(spark, sf01, f"{tmp_dir}/quarantine").count() > 0
 
 
+def test_strict_parsing_fails_on_a_bad_line(spark, tmp_dir):
+    # Made-up records, the second of them broken on purpose.
+    rows = [(0, 0, None, "a", "a,1,2.5"), (0, 1, None, "a", "a,x,2.5")]
+    spark.createDataFrame(rows[:1], MESSAGE_SCHEMA).write.parquet(f"{tmp_dir}/good/sensor_messages.parquet")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_dir}/bad/sensor_messages.parquet")
+    assert [tuple(r) for r in topic.parse_sensor_lines(spark, f"{tmp_dir}/good", strict=True).collect()] == [(0, 0, "a", 1, 2.5)]
+    with pytest.raises(Exception, match="bad reading line: a,x,2.5"):
+        topic.parse_sensor_lines(spark, f"{tmp_dir}/bad", strict=True).collect()
+    assert topic.parse_sensor_lines(spark, f"{tmp_dir}/bad").count() == 1
+
+
+def test_live_topic_rows_become_records(spark):
+    live = spark.createDataFrame([(bytearray(b"k"), bytearray(b"a,1,2.5"), "sensor", 3, 17, None), (None, None, "sensor", 3, 18, None)],
+                                 "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    assert [tuple(r) for r in from_kafka_frame(live).collect()] == [(3, 17, None, "k", "a,1,2.5"), (3, 18, None, None, None)]
+
+
 def test_upsert_statement_by_database():
     assert upsert_sql("jdbc:mysql://h/d", "t", "s", "id", "temp") == (
         "INSERT INTO t (id, temp) SELECT id, temp FROM s ON DUPLICATE KEY UPDATE temp = VALUES(temp)")
