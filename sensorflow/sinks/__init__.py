@@ -3,6 +3,6 @@ relational tables.
 
 Each sink separates the DataFrame encoding (what is written) from the
 transport (how it reaches the store).  Transports are chosen by the caller:
-a live client when its library and address are given, or a file-backed store
+a live client when its library and address are given, or a plain table
 in a folder, which behaves the same way for replays and reads back.
 """
