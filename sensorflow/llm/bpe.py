@@ -197,10 +197,11 @@ class PieceEncoder:
 
     def learn(self, pieces: Iterable[bytes]) -> None:
         """Make sure that ``self.pieces`` holds all the given pieces."""
-        new = [p for p in set(pieces) if p not in self.pieces]
+        wanted = set(pieces)
+        new = [p for p in wanted if p not in self.pieces]
         if len(self.pieces) + len(new) > CACHE_PIECES:
             self.pieces.clear()
-            new = list(set(pieces))
+            new = list(wanted)
         if len(self.words) > CACHE_PIECES:
             self.words.clear()
         v = self.vocabulary

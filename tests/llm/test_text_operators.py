@@ -86,6 +86,15 @@ def test_encoding_and_counts(docs, none, rows):
     assert bpe.encode_decode(none, WORD).collect() == token_counts.token_counts(none, BYTE).collect() == []
 
 
+def test_full_piece_cache_takes_in_new_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_PIECES", 3)
+    encoder = bpe.PieceEncoder(bpe.Vocabulary(WORD), tuple)
+    word = Tokenizer.from_file(WORD)
+    for text in ("one two three", "two four five", "six seven eight nine ten"):
+        encoder.learn(p.encode() for p in text.split())
+        assert [i for p in text.split() for i in encoder.pieces[p.encode()]] == word.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(docs, none, rows):
     word = Tokenizer.from_file(WORD)
     size = 100
