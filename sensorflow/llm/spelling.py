@@ -10,6 +10,9 @@ therefore joined together with one of the two chunks of the remaining half,
 where the same holds: the edit lies in one of its parts and leaves the other as
 it was.  Candidates then agree in three quarters of their letters, and a check
 of the whole words follows.
+
+Tables of words are far larger in memory than as compressed files, by whose size
+Spark would broadcast them.  Their joins therefore ask for a merge.
 """
 
 from __future__ import annotations
@@ -95,7 +98,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select("word", "n", F.explode(F.concat(chunk_keys(F.col("word"), 0), chunk_keys(F.col("word"), 1))).alias("key")).select("word", "n", "key.*")
     # Of two equally long words only the smaller takes the part of the shorter one.
     apart = (F.length("word") < F.length("long_word")) | (F.col("word") < F.col("long_word"))
-    pairs = (grams.join(chunks, ["part", "length", "before", "after"]).where(apart & (F.levenshtein("word", "long_word", 1) == 1))
+    pairs = (grams.join(chunks.hint("merge"), ["part", "length", "before", "after"]).where(apart & (F.levenshtein("word", "long_word", 1) == 1))
              .select("word", "n", F.col("long_word").alias("other"), F.col("long_n").alias("other_n")).distinct())
     swapped = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
     return pairs.select(F.explode(swapped).alias("pair")).select("pair.*")
@@ -106,7 +109,7 @@ def root_words(links: DataFrame, steps: int) -> DataFrame:
     found = links.select("word", F.col("form").alias("root"))
     for _ in range(ceil(log(max(steps, 1), 2))):
         further = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        found = stored(found.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+        found = stored(found.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
     return found
 
 
@@ -133,6 +136,6 @@ def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2,
     most = words.agg(F.max("n").alias("n")).first()["n"] or 1
     # Each form is ratio times as frequent as the word before it, which bounds the chains.
     roots = root_words(links, int(log(most, ratio)) + 1)
-    return (words.join(near, "word", "left").join(roots, "word", "left")
+    return (words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
             .select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.col("best.form").alias("form"),
                     F.col("best.n").alias("form_n"), F.coalesce("root", "word").alias("root")))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sensorflow.llm import bidiagonal, piece_ids, spelling, whitening, window_packing
+from sensorflow.llm import bidiagonal, piece_ids, spelling, text_scan, whitening, window_packing
 
 WORD = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
@@ -73,6 +73,13 @@ def test_spelling_variants(spark, misspelt):
     assert spelling.spelling_variants(docs.limit(0)).collect() == []
 
 
+def test_words_are_not_broadcast(spark, misspelt):
+    docs = spark.createDataFrame(misspelt, "doc_id BIGINT, text STRING")
+    words = text_scan.stored(spelling.word_counts(docs, 7), "words")
+    for found in (spelling.near_words(words), spelling.spelling_variants(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ids_of_texts(monkeypatch):
     """Every id is the library's, for odd characters and for texts that are cut into slices."""
     rnd = random.Random(1)
