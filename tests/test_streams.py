@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.plans import readings, streams, text, topic
 from sensorflow.sources.tables import READING_LOG_SCHEMA
+from sensorflow.streaming import runner
 from sensorflow.streaming.arrivals import in_arrival_order
 from sensorflow.streaming.runner import StreamOutput, await_done, start_batches
 
@@ -138,3 +139,10 @@ def test_wall_clock_timers_over_many_micro_batches(spark, tmp_dir):
     assert sum(r.value == 10 for r in got) == 2
     got = streams.processing_time_rising_alert(spark, tmp_dir, interval_ms=500, rows_per_batch=4).collect()
     assert [r.sensor_id for r in got] == ["a"]
+
+
+def test_timers_fire_when_micro_batches_leave_no_pause(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(runner, "COMMIT_INTERVAL", "0 seconds")
+    save_readings(spark, tmp_dir, [1, 2, 3])
+    got = streams.processing_time_keyed_timers(spark, tmp_dir, delay_ms=500).collect()
+    assert sorted(r.value for r in got) == [1, 1, 1, 10]
