@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sensorflow.operators.buckets import with_order_bucket
 from sensorflow.operators.scan import Running, running
@@ -39,32 +40,68 @@ def running_fold(df: DataFrame, keys: list[str], order: str, value: str, fold: U
     ``order`` must be unique within a key; keys are not null.  The order is cut into
     buckets, so that a hot key is folded in many tasks: each ``(key, bucket)`` gives
     one part, the parts of a key are joined in order, and each bucket is then
-    folded from the part before it.
+    folded from the part before it.  Tasks pass over sorted rows once, so that many
+    keys with few rows in each bucket cost no more than few keys with many.
     """
     ship_package(df.sparkSession)
     base = with_order_bucket(df, F.col(order), "_bkt", buckets)
-    part = [*keys, "_bkt"]
-    types = {f.name: f.dataType.simpleString() for f in base.schema}
-    part_schema = ", ".join([*(f"`{k}` {types[k]}" for k in part), "_part binary"])
-
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        *_, last = accumulate(map(fold.lift, rows.sort_values(order)[value].tolist()), fold.join)
-        return rows[part].head(1).assign(_part=[pickle.dumps(last)])
-
-    def earlier(parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("_bkt")
-        joined = list(accumulate(map(pickle.loads, parts["_part"]), fold.join))
-        return parts.assign(_part=[None, *map(pickle.dumps, joined[:-1])])
-
-    def folded(rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order)
-        start = [pickle.loads(p) for p in before["_part"] if p is not None]
-        parts = list(accumulate([*start, *map(fold.lift, rows[value].tolist())], lambda a, b: fold.join(a, b)))[len(start):]
-        return rows.drop(columns="_bkt").assign(**{name: [fold.result(p) for p in parts]})
-
-    before = base.groupBy(*part).applyInPandas(total, part_schema).groupBy(*keys).applyInPandas(earlier, part_schema)
-    out_schema = ", ".join([*(f"`{c}` {types[c]}" for c in df.columns), f"`{name}` {fold.returns}"])
-    return base.groupBy(*part).cogroup(before.groupBy(*part)).applyInPandas(folded, out_schema)
+    columns, part = df.columns, [*keys, "_bkt"]
+    part_schema = StructType([*(base.schema[k] for k in part), StructField("_part", BinaryType())])
+    out_schema = StructType([*df.schema, *StructType.fromDDL(f"`{name}` {fold.returns}")])
+    part_types, out_type = to_arrow_schema(part_schema), to_arrow_schema(out_schema).field(name).type
+
+    def values(rows: pa.RecordBatch) -> list:
+        return rows.column(value).to_pandas().tolist()
+
+    def parts_of(rows: list[tuple]) -> pa.RecordBatch:
+        by_column = zip(*rows) if rows else [()] * len(part_types)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(by_column, part_types)], part_types.names)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = last = None
+        for rows in batches:
+            done = []
+            for key, x in zip(zip(*(rows.column(k).to_pylist() for k in part)), values(rows)):
+                if key == now:
+                    last = fold.join(last, fold.lift(x))
+                else:
+                    if now is not None:
+                        done.append((*now, pickle.dumps(last)))
+                    now, last = key, fold.lift(x)
+            yield parts_of(done)
+        if now is not None:
+            yield parts_of([(*now, pickle.dumps(last))])
+
+    def earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, before = None, b""
+        for parts in batches:
+            done = []
+            for *key, bucket, own in zip(*(parts.column(c).to_pylist() for c in part_types.names)):
+                if key != now:
+                    now, before = key, b""
+                done.append((*key, bucket, before))
+                before = pickle.dumps(fold.join(pickle.loads(before), pickle.loads(own))) if before else own
+            yield parts_of(done)
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, first = None, True
+        for batch in batches:
+            starts = batch.column("_part")
+            rows = batch.filter(starts.is_null())
+            value_of, results = iter(values(rows)), []
+            for start in starts.to_pylist():
+                if start is not None:  # stands before the rows of its key and bucket
+                    last, first = pickle.loads(start) if start else None, not start
+                    continue
+                x = fold.lift(next(value_of))
+                last, first = x if first else fold.join(last, x), False
+                results.append(fold.result(last))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), pa.array(results, out_type)], out_schema.names)
+
+    totals = base.repartition(*part).sortWithinPartitions(*part, order).mapInArrow(total, part_schema)
+    before = totals.repartition(*keys).sortWithinPartitions(*part).mapInArrow(earlier, part_schema)
+    rows = base.unionByName(before, allowMissingColumns=True).repartition(*part)
+    return rows.sortWithinPartitions(*part, F.col("_part").isNull(), order).mapInArrow(folded, out_schema)
 
 
 def latest_changelog(df: DataFrame, keys: list[str], order: str, group: Column, amount: Column, name: str,

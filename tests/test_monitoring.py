@@ -125,6 +125,16 @@ def test_own_folds(spark, tmp_dir):
         assert {r.x for r in live.user_fold_smoothing(spark, data, longest, "x", buckets).collect()} == {"20", "5", "20-30", "20-30-10"}
 
 
+def test_folds_of_many_keys_share_their_tasks(spark):
+    rows = [(2**60 + i, f"k{i % 50}", float(i)) for i in range(500)]
+    total = folds.UserFold(lift=lambda x: x, join=lambda a, b: a + b, result=lambda part: part)
+    df = spark.createDataFrame(rows, "seq BIGINT, k STRING, x DOUBLE")
+    got = folds.running_fold(df, ["k"], "seq", "x", total, "sum", buckets=7)
+    assert "GroupsInPandas" not in got._jdf.queryExecution().executedPlan().toString()  # one call for each key and bucket
+    want = [(seq, k, x, sum(y for other, j, y in rows if j == k and other <= seq)) for seq, k, x in rows]
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_own_table_functions(spark, tmp_dir):
     lines = [(1, "f", 1, "  a a  a b "), (2, "f", 2, "b"), (3, "f", 3, "")]
     data = land(spark, tmp_dir, lines, "text_lines", "line_id BIGINT, file_name STRING, line_no INT, value STRING")
