@@ -146,3 +146,5 @@ def test_timers_fire_when_micro_batches_leave_no_pause(spark, tmp_dir, monkeypat
     save_readings(spark, tmp_dir, [1, 2, 3])
     got = streams.processing_time_keyed_timers(spark, tmp_dir, delay_ms=500).collect()
     assert sorted(r.value for r in got) == [1, 1, 1, 10]
+    got = streams.processing_time_rising_alert(spark, tmp_dir, interval_ms=500).collect()
+    assert [r.sensor_id for r in got] == ["a"]
